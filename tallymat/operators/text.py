@@ -101,6 +101,5 @@ def count_shard(cnt_col: str = "cnt", shards: int = 3):
     """
     x = F.col(cnt_col)
     folded = x.bitwiseXOR(F.shiftrightunsigned(x, 32))
-    low = folded.bitwiseAND(F.lit(0xFFFFFFFF))
-    signed = F.when(low >= F.lit(1 << 31), low - F.lit(1 << 32)).otherwise(low)
-    return F.pmod(signed.bitwiseAND(F.lit(0x7FFFFFFF)), F.lit(shards)).cast("int")
+    # Masking with 0x7fffffff keeps the low 31 bits: the signed int with its sign cleared.
+    return (folded.bitwiseAND(F.lit(0x7FFFFFFF)) % shards).cast("int")
