@@ -37,7 +37,7 @@ def grid_for_budget(m: int, n: int, p: int, budget_values: int = 8_000_000) -> t
             k += 1
 
 
-def _multiply_tile(key, cells: pd.DataFrame) -> pd.DataFrame:
+def _multiply_tile(key, cells):
     """Dense product of one tile; ``key`` is (problem_id, row_tile, col_tile).
 
     ``cells`` holds the tile's A panel (``side`` 0: ``x`` = row i) and B panel

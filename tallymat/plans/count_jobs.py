@@ -16,7 +16,9 @@ from tallymat.session import table_path, work_dir
 from tallymat.sources.counts import STORED_COUNTS_SCHEMA, read_counts
 from tallymat.sources.sinks import write_key_value_text
 
-BY_FREQUENCY = [F.col("cnt").desc(), F.col("word").asc()]
+def by_frequency():
+    """Count descending, then word ascending in UTF-8 byte order."""
+    return [F.col("cnt").desc(), F.col("word").asc()]
 RECORD_COLS = ["run_id", "shard", "cnt", "word", "written_at"]
 
 
@@ -33,7 +35,7 @@ def histogram_from_stored_counts(
     A large run is spread over several range partitions and part files.
     """
     recs = load_stored_counts(spark, data_dir).select("run_id", "cnt", "word")
-    ranked = with_position(recs, BY_FREQUENCY, groups=["run_id"])
+    ranked = with_position(recs, by_frequency(), groups=["run_id"])
     write_key_value_text(
         ranked.sortWithinPartitions("run_id", "pos"),
         out_dir or work_dir(spark, "histogram_from_stored_counts"),
@@ -54,7 +56,7 @@ def sharded_histogram_from_stored_counts(
     recs = load_stored_counts(spark, data_dir).select(
         "run_id", count_shard("cnt", shards).alias("shard"), "cnt", "word"
     )
-    ranked = with_position(recs, BY_FREQUENCY, groups=["run_id", "shard"])
+    ranked = with_position(recs, by_frequency(), groups=["run_id", "shard"])
     write_key_value_text(
         ranked.sortWithinPartitions("run_id", "shard", "pos"),
         out_dir or work_dir(spark, "sharded_histogram_from_stored_counts"),

@@ -27,7 +27,9 @@ from tallymat.session import read_table, work_dir
 from tallymat.sources.counts import read_counts, write_counts
 from tallymat.sources.sinks import write_key_value_text
 
-BY_FREQUENCY = [F.col("cnt").desc(), F.col("word").asc()]
+def by_frequency():
+    """Count descending, then word ascending in UTF-8 byte order."""
+    return [F.col("cnt").desc(), F.col("word").asc()]
 
 
 def load_files(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -162,7 +164,7 @@ def word_histogram_by_frequency(
     base = out_dir or work_dir(spark, "word_histogram_by_frequency")
     write_counts(all_word_counts(spark, data_dir), f"{base}/counts")
     stored = read_counts(spark, f"{base}/counts")
-    ranked = with_position(stored, BY_FREQUENCY)
+    ranked = with_position(stored, by_frequency())
     write_key_value_text(ranked, f"{base}/histogram", "cnt", "word")
     return ranked.select("cnt", "word", "pos")
 
@@ -176,7 +178,7 @@ def word_histogram_sharded(
     that shard's lines in order.
     """
     counts = all_word_counts(spark, data_dir).withColumn("shard", (F.col("cnt") % shards).cast("int"))
-    ranked = with_position(counts, BY_FREQUENCY, groups=["shard"])
+    ranked = with_position(counts, by_frequency(), groups=["shard"])
     write_key_value_text(
         ranked, out_dir or work_dir(spark, "word_histogram_sharded"), "cnt", "word", partition_by=["shard"]
     )
@@ -186,7 +188,7 @@ def word_histogram_sharded(
 def word_histogram_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency-sorted histogram over the documents table."""
     counts = word_count(load_documents(spark, data_dir), "text")
-    return with_position(counts, BY_FREQUENCY).select("cnt", "word", "pos")
+    return with_position(counts, by_frequency()).select("cnt", "word", "pos")
 
 
 # ---------------------------------------------------------------- per directory
@@ -204,7 +206,7 @@ def top_words_per_directory(spark: SparkSession, data_dir: str, k: int = 10) ->
     task before the shuffle, so a large directory sends few rows.
     """
     counts = word_count_per_directory(spark, data_dir)
-    w = Window.partitionBy("job_dir").orderBy(*BY_FREQUENCY)
+    w = Window.partitionBy("job_dir").orderBy(*by_frequency())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
@@ -217,7 +219,7 @@ def sorted_histogram_per_directory(
 ) -> DataFrame:
     """The frequency-sorted histogram once per directory; one folder per directory."""
     counts = word_count_per_directory(spark, data_dir)
-    ranked = with_position(counts, BY_FREQUENCY, groups=["job_dir"])
+    ranked = with_position(counts, by_frequency(), groups=["job_dir"])
     write_key_value_text(
         ranked,
         out_dir or work_dir(spark, "sorted_histogram_per_directory"),
@@ -301,8 +303,8 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     ``TakeOrderedAndProject``: each task keeps its best ``k`` rows and only
     those are merged, with no global sort.
     """
-    top = all_word_counts(spark, data_dir).orderBy(*BY_FREQUENCY).limit(k)
-    w = Window.orderBy(*BY_FREQUENCY)
+    top = all_word_counts(spark, data_dir).orderBy(*by_frequency()).limit(k)
+    w = Window.orderBy(*by_frequency())
     return top.select(
         "word", F.col("cnt").alias("cnt_est"), F.row_number().over(w).alias("rank")
     )

@@ -16,8 +16,11 @@ WORK_DIR_CONF = "tallymat.work.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; fails if it is unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    Fails when neither is set.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
