@@ -7,7 +7,8 @@ panels to one Arrow-batched Python function that fills two dense panels and
 multiplies them.  This is the right plan for dense operands: the shuffle
 carries ``m*n*L + n*p*K`` cells instead of the ``m*n*p`` products of a join.
 Memory per task is ``(rows + cols) * n + rows * cols`` values; choose the
-grid with :func:`grid_for_budget` so a tile fits.
+grid with :func:`grid_for_budget` so a tile fits.  Cells travel as arrays
+per operand row or column, so the Python side receives few, wide rows.
 """
 
 from __future__ import annotations
@@ -37,25 +38,34 @@ def grid_for_budget(m: int, n: int, p: int, budget_values: int = 8_000_000) -> t
             k += 1
 
 
-def _multiply_tile(key, cells):
+def _multiply_tile(key, vectors):
     """Dense product of one tile; ``key`` is (problem_id, row_tile, col_tile).
 
-    ``cells`` holds the tile's A panel (``side`` 0: ``x`` = row i) and B panel
-    (``side`` 1: ``x`` = column j), each with inner index ``k`` and value ``v``.
+    ``vectors`` holds the tile's A rows (``side`` 0, ``x`` = row i) and B
+    columns (``side`` 1, ``x`` = column j), each as arrays of inner indices
+    ``ks`` and values ``vs``.
     """
-    m, n, p = int(cells["m"].iat[0]), int(cells["n"].iat[0]), int(cells["p"].iat[0])
-    rb, cb = int(cells["rb"].iat[0]), int(cells["cb"].iat[0])
+    m, n, p = int(vectors["m"].iat[0]), int(vectors["n"].iat[0]), int(vectors["p"].iat[0])
+    rb, cb = int(vectors["rb"].iat[0]), int(vectors["cb"].iat[0])
     pid, r, c = int(key[0]), int(key[1]), int(key[2])
     r0, c0 = r * rb, c * cb
     rows, cols = max(0, min(rb, m - r0)), max(0, min(cb, p - c0))
     if rows == 0 or cols == 0:
         return pd.DataFrame({"problem_id": [], "i": [], "j": [], "v": []})
-    side = cells["side"].to_numpy()
-    a, b = cells[side == 0], cells[side == 1]
     panel_a = np.zeros((rows, n))
     panel_b = np.zeros((n, cols))
-    panel_a[a["x"].to_numpy() - r0, a["k"].to_numpy()] = a["v"].to_numpy()
-    panel_b[b["k"].to_numpy(), b["x"].to_numpy() - c0] = b["v"].to_numpy()
+    for side, panel, origin in ((0, panel_a, r0), (1, panel_b, c0)):
+        part = vectors[vectors["side"].to_numpy() == side]
+        if len(part) == 0:
+            continue
+        lengths = part["ks"].map(len).to_numpy()
+        at = np.repeat(part["x"].to_numpy() - origin, lengths)
+        ks = np.concatenate(part["ks"].to_numpy()).astype(np.int64)
+        vs = np.concatenate(part["vs"].to_numpy()).astype(np.float64)
+        if side == 0:
+            panel[at, ks] = vs
+        else:
+            panel[ks, at] = vs
     tile = panel_a @ panel_b
     ii, jj = np.meshgrid(np.arange(rows, dtype=np.int64) + r0, np.arange(cols, dtype=np.int64) + c0, indexing="ij")
     return pd.DataFrame(
@@ -63,6 +73,16 @@ def _multiply_tile(key, cells):
     )
 
 
+def _vectors(cells: DataFrame, line: str) -> DataFrame:
+    """One row per operand line (an A row or a B column): arrays of inner indices and values."""
+    return cells.groupBy("problem_id", line).agg(F.collect_list(F.struct("k", "v")).alias("kv")).select(
+        "problem_id",
+        F.col(line).alias("x"),
+        F.col("kv.k").alias("ks"),
+        F.col("kv.v").alias("vs"),
+    )
+
+
 def matmul_blocked(a: DataFrame, b: DataFrame, grid: DataFrame) -> DataFrame:
     """All cells of every tile that received input, cropped to m x p.
 
@@ -70,27 +90,28 @@ def matmul_blocked(a: DataFrame, b: DataFrame, grid: DataFrame) -> DataFrame:
     cell per coordinate, absent cells 0).  ``grid``: ``problem_id, m, n, p,
     row_bands, col_bands, rb, cb`` as :func:`~tallymat.operators.matrix.problem_shapes`
     gives, with ``rb = ceil(m / row_bands)`` and ``cb = ceil(p / col_bands)``.
-    Both panels of a tile travel in one group, marked by ``side``.
+    Cells are first gathered into A rows and B columns (arrays bounded by n),
+    so a tile's group holds ``rows + cols`` array rows, not every cell.
     """
     shape_cols = ["m", "n", "p", "rb", "cb"]
-    ga = a.join(grid, "problem_id").select(
+    ga = _vectors(a, "i").join(grid, "problem_id").select(
         "problem_id",
-        F.expr("i div rb").alias("rt"),
+        F.expr("x div rb").alias("rt"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("col_bands") - 1)).alias("ct"),
         F.lit(0).alias("side"),
-        F.col("i").alias("x"),
-        "k",
-        "v",
+        "x",
+        "ks",
+        "vs",
         *shape_cols,
     )
-    gb = b.join(grid, "problem_id").select(
+    gb = _vectors(b, "j").join(grid, "problem_id").select(
         "problem_id",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_bands") - 1)).alias("rt"),
-        F.expr("j div cb").alias("ct"),
+        F.expr("x div cb").alias("ct"),
         F.lit(1).alias("side"),
-        F.col("j").alias("x"),
-        "k",
-        "v",
+        "x",
+        "ks",
+        "vs",
         *shape_cols,
     )
     return ga.unionByName(gb).groupBy("problem_id", "rt", "ct").applyInPandas(_multiply_tile, TILE_SCHEMA)
