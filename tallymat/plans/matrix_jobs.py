@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymat.operators.blocked import matmul_blocked
+from tallymat.operators.float32_tiles import reference_tiles_product
 from tallymat.operators.matrix import (
     A_TAG,
     B_TAG,
@@ -393,7 +394,8 @@ class TextProblems:
             F.first("reason").alias("reason")
         )
         self.failures = bad
-        good = classified.where(F.col("status") == "good").select("problem_id", "tag", "i", "j", "v")
+        value = F.col("v32").alias("v") if float32 else F.col("v")
+        good = classified.where(F.col("status") == "good").select("problem_id", "tag", "i", "j", value)
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(good).select("problem_id", "tag", "i", "j", "v")
         self.merged = merged.join(bad, "problem_id", "left_anti")
@@ -425,6 +427,20 @@ def matrix_multiply_tiled(spark: SparkSession, data_dir: str, out_dir: str | Non
     return product
 
 
+def matrix_multiply_reference_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tiled job's exact output: padded whole tiles, absent cells as 1, 32-bit arithmetic.
+
+    Values are parsed and merged as 32-bit floats; ``row,col,value`` lines in
+    Java float text form are written per problem.
+    """
+    out = out_dir or work_dir(spark, "matrix_multiply_reference_tiles")
+    tp = TextProblems(spark, data_dir, float32=True)
+    tp.report_failures(out)
+    product = reference_tiles_product(left_operand(tp.merged), right_operand(tp.merged), tp.shapes)
+    write_lines(product, f"{out}/cells", cell_line(), partition_by=["problem_id"])
+    return product
+
+
 # ---------------------------------------------------------------- generated operands
 
 
