@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymat.operators.blocked import matmul_blocked
 from tallymat.operators.float32_tiles import reference_tiles_product
+from tallymat.operators.lowrank import low_rank_factors
 from tallymat.operators.matrix import (
     A_TAG,
     B_TAG,
@@ -334,6 +335,23 @@ def sampled_matrix_product(
     return matmul(a_s, b_s)
 
 
+def operand_low_rank_factorization(
+    spark: SparkSession, data_dir: str, rank: int = 4, iterations: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """Rank-``rank`` factors ``A ~ U V^T`` of every valid stored A, by repeated sparse products.
+
+    Writes the factors to ``<out>/u`` and ``<out>/v`` and returns the fit per
+    problem: ``problem_id, rank, norm, residual, rel_error`` (Frobenius norms).
+    """
+    out = out_dir or work_dir(spark, "operand_low_rank_factorization")
+    sp = StoredProblems(spark, data_dir)
+    u, v, summary = low_rank_factors(sp.a, sp.shapes.select("problem_id", "n"), rank, iterations)
+    u.write.parquet(f"{out}/u")
+    v.write.parquet(f"{out}/v")
+    summary.write.parquet(f"{out}/fit")
+    return spark.read.parquet(f"{out}/fit").select("problem_id", F.lit(rank).alias("rank"), "norm", "residual", "rel_error")
+
+
 # ---------------------------------------------------------------- text problems
 
 

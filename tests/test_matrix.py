@@ -194,3 +194,27 @@ def test_sampled_product_is_exact_when_every_index_is_kept(spark, small_dir):
     rough = matrix_jobs.sampled_matrix_product(spark, small_dir, samples=8).toPandas()
     m = exact.merge(rough, on=["problem_id", "i", "j"], how="left", suffixes=("", "_s")).fillna(0.0)
     assert np.linalg.norm(m.v_s - m.v) < np.linalg.norm(m.v)
+
+
+def test_low_rank_factors_recover_a_low_rank_operand(spark):
+    from tallymat.operators.lowrank import low_rank_factors
+
+    rng = np.random.default_rng(11)
+    m, n, r = 30, 20, 3
+    exact = rng.normal(size=(m, r)) @ rng.normal(size=(r, n))
+    noisy = rng.normal(size=(12, 9))
+    rows = [(1, int(i), int(k), float(exact[i, k])) for i in range(m) for k in range(n)]
+    rows += [(2, int(i), int(k), float(noisy[i, k])) for i in range(12) for k in range(9)]
+    a = spark.createDataFrame(rows, "problem_id long, i long, k long, v double")
+    shapes = spark.createDataFrame([(1, n), (2, 9)], "problem_id long, n long")
+    u, v, fit = low_rank_factors(a, shapes, rank=r, iterations=3)
+    fit = {row.problem_id: row for row in fit.collect()}
+    assert fit[1].rel_error < 1e-6
+    best = np.sqrt((np.linalg.svd(noisy, compute_uv=False)[r:] ** 2).sum()) / np.linalg.norm(noisy)
+    assert best - 1e-9 <= fit[2].rel_error <= best * 1.3
+    U = np.zeros((m, r)); V = np.zeros((n, r))
+    for row in u.where("problem_id = 1").collect():
+        U[row.i, row.c] = row.u
+    for row in v.where("problem_id = 1").collect():
+        V[row.k, row.c] = row.v
+    assert np.allclose(U @ V.T, exact, atol=1e-6)
