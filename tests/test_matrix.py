@@ -44,6 +44,11 @@ def test_dense_product_and_text_form(spark):
     assert [[c[(i, j)] for j in range(3)] for i in range(3)] == [[23, 32, 46], [53, 74, 109], [83, 116, 172]]
     lines = spark.createDataFrame([(0, 0, 23.0), (2, 2, 1e7), (1, 0, -0.4431), (0, 1, 0.0001)], "i long, j long, v double")
     assert [r.l for r in lines.select(cell_line().alias("l")).collect()] == ["0,0,23.0", "2,2,1.0E7", "1,0,-0.4431", "0,1,1.0E-4"]
+    # Shortest round-trip digits, also where Java 17's Float.toString prints more.
+    wide = spark.createDataFrame([(72108302336.0,), (1.5e-5,), (-3.2003069e9,), (16777216.0,), (0.001,), (9999999.0,)], "v double")
+    from tallymat.sources.sinks import java_float_text
+    assert [r.t for r in wide.select(java_float_text("v").alias("t")).collect()] == [
+        "7.21083E10", "1.5E-5", "-3.200307E9", "1.6777216E7", "0.001", "9999999.0"]
 
 
 def test_tiles_crop_uneven_grid(spark):
