@@ -17,9 +17,26 @@ from tallymat.functions.offsets import prefix_offsets
 from tallymat.functions.tokens import line_ends, split_lines, token_count, tokens
 
 
+# Repeated ids are broadcast while there are at most this many (8 bytes each).
+BROADCAST_REPEATED_IDS = 4_000_000
+
+
 def distinct_files(files: DataFrame, id_col: str = "file_id") -> DataFrame:
-    """One row per file: listing rows that repeat an id are copies of one file."""
-    return files.dropDuplicates([id_col])
+    """One row per file: listing rows that repeat an id are copies of one file.
+
+    De-duplicating on the id alone would shuffle and sort every body.  The
+    ids that repeat are found first from the id column only; when that set is
+    small enough to broadcast (checked by counting it), files with a unique id
+    pass straight through an anti-join and only the repeated ones are
+    de-duplicated.  Otherwise the whole table is de-duplicated by id.
+    """
+    repeated = files.groupBy(id_col).count().where(F.col("count") > 1).select(id_col)
+    if repeated.count() > BROADCAST_REPEATED_IDS:
+        return files.dropDuplicates([id_col])
+    ids = F.broadcast(repeated)
+    once = files.join(ids, id_col, "left_anti")
+    copies = files.join(ids, id_col, "left_semi").dropDuplicates([id_col])
+    return once.unionByName(copies)
 
 
 def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -103,3 +120,38 @@ def count_shard(cnt_col: str = "cnt", shards: int = 3):
     folded = x.bitwiseXOR(F.shiftrightunsigned(x, 32))
     # Masking with 0x7fffffff keeps the low 31 bits: the signed int with its sign cleared.
     return (folded.bitwiseAND(F.lit(0x7FFFFFFF)) % shards).cast("int")
+
+
+def sort_by_word(counts: DataFrame) -> DataFrame:
+    """``word, cnt, pos`` in ascending UTF-8 byte order of word."""
+    from tallymat.operators.ordering import with_position
+
+    return with_position(counts, [F.col("word")]).select("word", "cnt", "pos")
+
+
+def histogram_by_word(counts: DataFrame) -> DataFrame:
+    """``cnt, word, pos``: count first, still ordered by word."""
+    return sort_by_word(counts).select("cnt", "word", "pos")
+
+
+def histogram_by_frequency(counts: DataFrame) -> DataFrame:
+    """``cnt, word, pos``: most frequent first, ties by word."""
+    from tallymat.operators.ordering import with_position
+
+    return with_position(counts, [F.col("cnt").desc(), F.col("word")]).select("cnt", "word", "pos")
+
+
+def histogram_sharded(counts: DataFrame, shards: int = 3) -> DataFrame:
+    """``shard, cnt, word, pos``: shard = count mod ``shards``, descending within each shard."""
+    from tallymat.operators.ordering import with_position
+
+    sharded = counts.withColumn("shard", (F.col("cnt") % shards).cast("int"))
+    return with_position(sharded, [F.col("cnt").desc(), F.col("word")], ["shard"]).select("shard", "cnt", "word", "pos")
+
+
+def sort_by_offset(offset_counts: DataFrame, as_text: bool = True) -> DataFrame:
+    """``byte_offset, n_tokens, pos``: offsets ordered as decimal text ('0' < '12' < '6') or as numbers."""
+    from tallymat.operators.ordering import order_key_text, with_position
+
+    key = order_key_text("byte_offset") if as_text else F.col("byte_offset")
+    return with_position(offset_counts, [key]).select("byte_offset", "n_tokens", "pos")

@@ -113,3 +113,16 @@ def test_stored_counts_read_back(spark, small_dir, fresh_dir):
     back = text_jobs.store_word_counts(spark, small_dir, os.path.join(fresh_dir, "counts"))
     assert back.schema.simpleString() == "struct<word:string,cnt:bigint>"
     assert back.count() == text_jobs.all_word_counts(spark, small_dir).count()
+
+
+def test_named_orders(spark):
+    from tallymat.operators.text import histogram_by_frequency, histogram_by_word, histogram_sharded, sort_by_offset, sort_by_word
+
+    counts = word_count(spark.createDataFrame([(1, "d d d d b b b c c a B")], "id long, t string"), "t")
+    assert [r.word for r in sort_by_word(counts).orderBy("pos").collect()] == ["B", "a", "b", "c", "d"]
+    assert [r.cnt for r in histogram_by_word(counts).orderBy("pos").collect()] == [1, 1, 3, 2, 4]
+    assert [r.word for r in histogram_by_frequency(counts).orderBy("pos").collect()] == ["d", "b", "c", "B", "a"]
+    assert sorted((r.shard, r.pos, r.word) for r in histogram_sharded(counts).collect())[0] == (0, 1, "b")
+    offs = spark.createDataFrame([(0, 6), (6, 6), (12, 6)], "byte_offset long, n_tokens long")
+    assert [r.byte_offset for r in sort_by_offset(offs).orderBy("pos").collect()] == [0, 12, 6]
+    assert [r.byte_offset for r in sort_by_offset(offs, as_text=False).orderBy("pos").collect()] == [0, 6, 12]
