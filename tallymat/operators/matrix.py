@@ -57,6 +57,19 @@ def problem_shapes(problems: DataFrame) -> DataFrame:
     )
 
 
+# Per-problem tables (ids, shapes, salts) are broadcast while the problems table has at most this many rows.
+BROADCAST_PROBLEMS = 2_000_000
+
+
+def per_problem(table: DataFrame, problems: DataFrame) -> DataFrame:
+    """``table`` (at most one row per problem) marked for broadcast when the problems table is small.
+
+    The bound is the row count of ``problems``, so the broadcast size is known
+    before the join; beyond it the join shuffles instead.
+    """
+    return F.broadcast(table) if problems.count() <= BROADCAST_PROBLEMS else table
+
+
 def known_tags(cells: DataFrame) -> DataFrame:
     """Cells whose tag is exactly ``'0'`` or ``'1'``; other tags are dropped."""
     return cells.where(F.col("tag").isin(A_TAG, B_TAG))
@@ -158,9 +171,9 @@ def valid_merged_cells(cells: DataFrame, problems: DataFrame) -> DataFrame:
     Returns ``problem_id, tag, i, j, v`` with the columns of :func:`problem_shapes`.  The valid
     problem ids are a small table (one row per problem) joined as a semi-join.
     """
-    status = problem_status(cells, problems).where("valid").select("problem_id")
+    status = per_problem(problem_status(cells, problems).where("valid").select("problem_id"), problems)
     merged = merge_duplicate_cells(cells).drop("n_rows").join(status, "problem_id", "left_semi")
-    return merged.join(problem_shapes(problems), "problem_id")
+    return merged.join(per_problem(problem_shapes(problems), problems), "problem_id")
 
 
 def left_operand(merged: DataFrame) -> DataFrame:

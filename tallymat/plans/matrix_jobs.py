@@ -28,6 +28,7 @@ from tallymat.operators.matrix import (
     matmul_float32 as matmul_float32_op,
     merge_duplicate_cells as merge_duplicate_cells_op,
     merge_duplicate_cells_float32,
+    per_problem,
     problem_shapes,
     problem_status,
     right_operand,
@@ -61,11 +62,12 @@ class StoredProblems:
         self.cells = load_cells(spark, data_dir)
         self.problems = load_problems(spark, data_dir)
         self.status = problem_status(self.cells, self.problems)
-        valid_ids = self.status.where("valid").select("problem_id")
+        # One row per problem: broadcast so the cells are never shuffled by problem.
+        valid_ids = per_problem(self.status.where("valid").select("problem_id"), self.problems)
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(self.cells).select("problem_id", "tag", "i", "j", "v")
         self.merged = merged.join(valid_ids, "problem_id", "left_semi")
-        self.shapes = problem_shapes(self.problems).join(valid_ids, "problem_id", "left_semi")
+        self.shapes = per_problem(problem_shapes(self.problems).join(valid_ids, "problem_id", "left_semi"), self.problems)
 
     @property
     def a(self) -> DataFrame:
@@ -77,7 +79,7 @@ class StoredProblems:
 
     def product(self, salted: bool = True) -> DataFrame:
         a = self.a
-        return matmul(a, self.b, hot_problem_salts(a) if salted else None)
+        return matmul(a, self.b, per_problem(hot_problem_salts(a), self.problems) if salted else None)
 
     def report_failures(self, out: str) -> None:
         _write_failures(self.status, f"{out}/failures")
@@ -408,8 +410,9 @@ class TextProblems:
 
     def __init__(self, spark: SparkSession, data_dir: str, float32: bool = False):
         classified, problems = text_cell_lines(spark, data_dir)
-        bad = classified.where(F.col("status") == "bad").groupBy("problem_id").agg(
-            F.first("reason").alias("reason")
+        bad = per_problem(
+            classified.where(F.col("status") == "bad").groupBy("problem_id").agg(F.first("reason").alias("reason")),
+            problems,
         )
         self.failures = bad
         value = F.col("v32").alias("v") if float32 else F.col("v")
@@ -417,7 +420,7 @@ class TextProblems:
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(good).select("problem_id", "tag", "i", "j", "v")
         self.merged = merged.join(bad, "problem_id", "left_anti")
-        self.shapes = problem_shapes(problems).join(bad, "problem_id", "left_anti")
+        self.shapes = per_problem(problem_shapes(problems).join(bad, "problem_id", "left_anti"), problems)
 
     def report_failures(self, out: str) -> None:
         self.failures.write.parquet(f"{out}/failures")
