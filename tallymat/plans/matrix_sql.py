@@ -207,3 +207,18 @@ a AS (SELECT problem_id, i, j AS k, v FROM g WHERE tag = '0'),
 b AS (SELECT problem_id, i AS k, j, v FROM g WHERE tag = '1')
 SELECT a.problem_id, a.i, b.j, sum(a.v * b.v) AS v
 FROM a JOIN b ON a.problem_id = b.problem_id AND a.k = b.k GROUP BY ALL"""
+
+PARSE_OPERAND_LINES_SQL = r"""
+WITH f AS (SELECT l.problem_id, l.path, l.line_no, l.line, string_split(l.line, ',') AS f, s.m, s.n, s.p
+           FROM cell_lines l LEFT JOIN problems s ON l.problem_id = s.problem_id),
+c AS (
+  SELECT *, regexp_matches(line, '^[\x00-\x20]*$') OR f[1] NOT IN ('0', '1') AS dropped, len(f) AS nf,
+         regexp_matches(coalesce(f[2], ''), '^[0-9]+$') AND regexp_matches(coalesce(f[3], ''), '^[0-9]+$') AS idx_ok,
+         regexp_matches(regexp_replace(coalesce(f[4], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                        '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS val_ok,
+         TRY_CAST(f[2] AS BIGINT) AS ii, TRY_CAST(f[3] AS BIGINT) AS jj,
+         TRY_CAST(regexp_replace(coalesce(f[4], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) AS vv
+  FROM f)
+SELECT problem_id, path, line_no, f[1] AS tag, ii AS i, jj AS j, vv AS v FROM c
+WHERE NOT dropped AND nf >= 4 AND idx_ok AND val_ok AND m IS NOT NULL AND ii IS NOT NULL AND jj IS NOT NULL
+  AND ii < CASE WHEN f[1] = '0' THEN m ELSE n END AND jj < CASE WHEN f[1] = '0' THEN n ELSE p END"""
