@@ -22,7 +22,6 @@ from tallymat.operators.matrix import (
     filled_product,
     hot_problem_salts,
     in_shape,
-    known_tags,
     left_operand,
     matmul,
     matmul_float32 as matmul_float32_op,

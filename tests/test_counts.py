@@ -1,7 +1,6 @@
 """Stored count runs and the count partitioner."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from tallymat.operators.text import count_shard
