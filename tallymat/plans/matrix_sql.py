@@ -222,3 +222,16 @@ c AS (
 SELECT problem_id, path, line_no, f[1] AS tag, ii AS i, jj AS j, vv AS v FROM c
 WHERE NOT dropped AND nf >= 4 AND idx_ok AND val_ok AND m IS NOT NULL AND ii IS NOT NULL AND jj IS NOT NULL
   AND ii < CASE WHEN f[1] = '0' THEN m ELSE n END AND jj < CASE WHEN f[1] = '0' THEN n ELSE p END"""
+
+PRODUCT_METHOD_ADVICE_SQL = _STORED + """
+, terms AS (SELECT x.problem_id, sum(x.c * y.c) AS join_terms
+            FROM (SELECT problem_id, k, count(*) AS c FROM a GROUP BY ALL) x
+            JOIN (SELECT problem_id, k, count(*) AS c FROM b GROUP BY ALL) y USING (problem_id, k) GROUP BY ALL),
+counts AS (SELECT problem_id, count(*) FILTER (WHERE tag = '0') AS na, count(*) FILTER (WHERE tag = '1') AS nb
+           FROM merged GROUP BY problem_id)
+SELECT v.problem_id, coalesce(na, 0)::BIGINT AS n_cells_a, coalesce(nb, 0)::BIGINT AS n_cells_b,
+       coalesce(join_terms, 0)::BIGINT AS join_terms, (s.m * s.n * s.p)::BIGINT AS dense_terms,
+       CASE WHEN coalesce(join_terms, 0) * 100 > s.m * s.n * s.p THEN 'tiles' ELSE 'join' END AS method,
+       greatest(1, ceil(s.m * s.n / 4000000))::BIGINT AS row_bands,
+       greatest(1, ceil(s.n * s.p / 4000000))::BIGINT AS col_bands
+FROM valid v JOIN shapes s USING (problem_id) LEFT JOIN counts USING (problem_id) LEFT JOIN terms USING (problem_id)"""
