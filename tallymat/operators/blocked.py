@@ -52,9 +52,12 @@ def _multiply_tile(key, vectors):
     rows, cols = max(0, min(rb, m - r0)), max(0, min(cb, p - c0))
     if rows == 0 or cols == 0:
         return pd.DataFrame({"problem_id": [], "i": [], "j": [], "v": []})
+    pairs_only = bool(vectors["pairs_only"].iat[0])
     panel_a = np.zeros((rows, n))
     panel_b = np.zeros((n, cols))
-    for side, panel, origin in ((0, panel_a, r0), (1, panel_b, c0)):
+    seen_a = np.zeros((rows, n), dtype=np.float32) if pairs_only else None
+    seen_b = np.zeros((n, cols), dtype=np.float32) if pairs_only else None
+    for side, panel, seen, origin in ((0, panel_a, seen_a, r0), (1, panel_b, seen_b, c0)):
         part = vectors[vectors["side"].to_numpy() == side]
         if len(part) == 0:
             continue
@@ -62,14 +65,15 @@ def _multiply_tile(key, vectors):
         at = np.repeat(part["x"].to_numpy() - origin, lengths)
         ks = np.concatenate(part["ks"].to_numpy()).astype(np.int64)
         vs = np.concatenate(part["vs"].to_numpy()).astype(np.float64)
-        if side == 0:
-            panel[at, ks] = vs
-        else:
-            panel[ks, at] = vs
+        cells = (at, ks) if side == 0 else (ks, at)
+        panel[cells] = vs
+        if pairs_only:
+            seen[cells] = 1.0
     tile = panel_a @ panel_b
     ii, jj = np.meshgrid(np.arange(rows, dtype=np.int64) + r0, np.arange(cols, dtype=np.int64) + c0, indexing="ij")
+    keep = (seen_a @ seen_b > 0).ravel() if pairs_only else slice(None)
     return pd.DataFrame(
-        {"problem_id": np.full(rows * cols, pid, dtype=np.int64), "i": ii.ravel(), "j": jj.ravel(), "v": tile.ravel()}
+        {"problem_id": np.int64(pid), "i": ii.ravel()[keep], "j": jj.ravel()[keep], "v": tile.ravel()[keep]}
     )
 
 
@@ -83,9 +87,13 @@ def _vectors(cells: DataFrame, line: str) -> DataFrame:
     )
 
 
-def matmul_blocked(a: DataFrame, b: DataFrame, grid: DataFrame) -> DataFrame:
+def matmul_blocked(a: DataFrame, b: DataFrame, grid: DataFrame, pairs_only: bool = False) -> DataFrame:
     """All cells of every tile that received input, cropped to m x p.
 
+    With ``pairs_only``, only cells where some inner index pairs an A cell with
+    a B cell are returned (the cells a join product has), found by also
+    multiplying the two presence patterns.
+
     ``a``: ``problem_id, i, k, v``; ``b``: ``problem_id, k, j, v`` (merged, one
     cell per coordinate, absent cells 0).  ``grid``: ``problem_id, m, n, p,
     row_bands, col_bands, rb, cb`` as :func:`~tallymat.operators.matrix.problem_shapes`
@@ -93,7 +101,7 @@ def matmul_blocked(a: DataFrame, b: DataFrame, grid: DataFrame) -> DataFrame:
     Cells are first gathered into A rows and B columns (arrays bounded by n),
     so a tile's group holds ``rows + cols`` array rows, not every cell.
     """
-    shape_cols = ["m", "n", "p", "rb", "cb"]
+    shape_cols = ["m", "n", "p", "rb", "cb", F.lit(pairs_only).alias("pairs_only")]
     ga = _vectors(a, "i").join(grid, "problem_id").select(
         "problem_id",
         F.expr("x div rb").alias("rt"),

@@ -407,3 +407,54 @@ def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None =
     return rows.select("problem_id", "i", F.explode(F.concat(zeros, cells)).alias("c")).select(
         "problem_id", "i", F.col("c.j").alias("j"), F.col("c.v").alias("v")
     )
+
+
+# Dense tiles win once a join would compute more than 1/DENSE_SPEEDUP of the dense terms:
+# BLAS multiplies dense panels far faster than a join produces one row per term.
+DENSE_SPEEDUP = 100
+# Values of one operand panel a tile may hold (8 bytes each).
+PANEL_VALUES = 4_000_000
+# Below this many dense terms a problem is small: a join finishes it in well under a second.
+TILE_MIN_TERMS = 100_000_000
+
+
+def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per valid problem: cell counts, join terms, dense terms, method and tile grid.
+
+    ``join_terms`` (``sum_k`` A cells in column k times B cells in row k) is
+    the exact number of products a join computes; ``dense_terms = m*n*p``.
+    ``method`` is ``tiles`` when ``join_terms * DENSE_SPEEDUP > dense_terms``
+    and the join would compute at least ``TILE_MIN_TERMS / DENSE_SPEEDUP``
+    terms (smaller problems are quicker by join), else ``join``; ``row_bands``/``col_bands`` keep each panel under
+    ``PANEL_VALUES`` values.  Only per-index and per-problem counts are built.
+    """
+    a, b = left_operand(merged), right_operand(merged)
+    per_k = a.groupBy("problem_id", "k").agg(F.count(F.lit(1)).alias("_ca")).join(
+        b.groupBy("problem_id", "k").agg(F.count(F.lit(1)).alias("_cb")), ["problem_id", "k"]
+    )
+    terms = per_k.groupBy("problem_id").agg(F.sum(F.col("_ca") * F.col("_cb")).alias("join_terms"))
+    counts = merged.groupBy("problem_id").agg(
+        F.sum((F.col("tag") == A_TAG).cast("long")).alias("n_cells_a"),
+        F.sum((F.col("tag") == B_TAG).cast("long")).alias("n_cells_b"),
+    )
+    out = (
+        valid_ids.join(shapes, "problem_id")
+        .join(counts, "problem_id", "left")
+        .join(terms, "problem_id", "left")
+        .select(
+            "problem_id",
+            F.coalesce("n_cells_a", F.lit(0)).cast("long").alias("n_cells_a"),
+            F.coalesce("n_cells_b", F.lit(0)).cast("long").alias("n_cells_b"),
+            F.coalesce("join_terms", F.lit(0)).cast("long").alias("join_terms"),
+            (F.col("m") * F.col("n") * F.col("p")).alias("dense_terms"),
+            F.greatest(F.lit(1), F.ceil(F.col("m") * F.col("n") / PANEL_VALUES)).cast("long").alias("row_bands"),
+            F.greatest(F.lit(1), F.ceil(F.col("n") * F.col("p") / PANEL_VALUES)).cast("long").alias("col_bands"),
+        )
+    )
+    dense = (F.col("join_terms") * DENSE_SPEEDUP > F.col("dense_terms")) & (
+        F.col("join_terms") * DENSE_SPEEDUP >= TILE_MIN_TERMS
+    )
+    method = F.when(dense, "tiles").otherwise("join")
+    return out.select(
+        "problem_id", "n_cells_a", "n_cells_b", "join_terms", "dense_terms", method.alias("method"), "row_bands", "col_bands"
+    )

@@ -27,6 +27,7 @@ from tallymat.operators.matrix import (
     matmul_float32 as matmul_float32_op,
     merge_duplicate_cells as merge_duplicate_cells_op,
     merge_duplicate_cells_float32,
+    method_advice,
     per_problem,
     problem_shapes,
     problem_status,
@@ -77,8 +78,29 @@ class StoredProblems:
         return right_operand(self.merged)
 
     def product(self, salted: bool = True) -> DataFrame:
-        a = self.a
-        return matmul(a, self.b, per_problem(hot_problem_salts(a), self.problems) if salted else None)
+        """The product of every valid problem, by the method its density calls for.
+
+        Sparse problems use the join (salted for hot problems); dense ones use
+        the dense tile kernel on a grid sized to a memory budget, keeping only
+        cells with a matching pair so both methods return the same cells.
+        """
+        advice = per_problem(
+            method_advice(self.merged, self.status.where("valid").select("problem_id"), problem_shapes(self.problems)),
+            self.problems,
+        )
+        by_join = advice.where(F.col("method") == "join").select("problem_id")
+        by_tiles = advice.where(F.col("method") == "tiles").select(
+            "problem_id", F.col("row_bands").alias("_rows"), F.col("col_bands").alias("_cols")
+        )
+        a_join, b_join = (x.join(by_join, "problem_id", "left_semi") for x in (self.a, self.b))
+        joined = matmul(a_join, b_join, per_problem(hot_problem_salts(a_join), self.problems) if salted else None)
+        grid = problem_shapes(
+            self.problems.join(by_tiles, "problem_id").drop("row_groups", "col_groups")
+            .withColumnRenamed("_rows", "row_groups").withColumnRenamed("_cols", "col_groups")
+        )
+        a_tile, b_tile = (x.join(by_tiles.select("problem_id"), "problem_id", "left_semi") for x in (self.a, self.b))
+        tiled = matmul_blocked(a_tile, b_tile, grid, pairs_only=True)
+        return joined.unionByName(tiled)
 
     def report_failures(self, out: str) -> None:
         _write_failures(self.status, f"{out}/failures")
@@ -248,51 +270,15 @@ def export_product_cells(spark: SparkSession, data_dir: str, out_dir: str | None
     return lines
 
 
-# Dense tiles win once a join would compute more than 1/DENSE_SPEEDUP of the dense terms:
-# BLAS multiplies dense panels far faster than a join produces one row per term.
-DENSE_SPEEDUP = 100
-# Values of one operand panel a tile may hold (8 bytes each).
-PANEL_VALUES = 4_000_000
-
-
 def product_method_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid stored problem: the work of a join product versus dense tiles, and the method to use.
 
     ``join_terms = sum_k cells of A in column k * cells of B in row k`` is
     exactly the number of products the join computes; ``dense_terms = m*n*p``
-    is what dense tiles compute.  ``method`` is ``tiles`` when
-    ``join_terms * DENSE_SPEEDUP > dense_terms``, else ``join``; the grid keeps
-    each panel under ``PANEL_VALUES`` values.
+    is what dense tiles compute.  See :func:`~tallymat.operators.matrix.method_advice`.
     """
     sp = StoredProblems(spark, data_dir)
-    per_k = sp.a.groupBy("problem_id", "k").agg(F.count(F.lit(1)).alias("ca")).join(
-        sp.b.groupBy("problem_id", "k").agg(F.count(F.lit(1)).alias("cb_")), ["problem_id", "k"]
-    )
-    terms = per_k.groupBy("problem_id").agg(F.sum(F.col("ca") * F.col("cb_")).alias("join_terms"))
-    counts = sp.merged.groupBy("problem_id").agg(
-        F.sum((F.col("tag") == "0").cast("long")).alias("n_cells_a"),
-        F.sum((F.col("tag") == "1").cast("long")).alias("n_cells_b"),
-    )
-    valid = sp.status.where("valid").select("problem_id")
-    shapes = problem_shapes(sp.problems)
-    out = (
-        valid.join(shapes, "problem_id")
-        .join(counts, "problem_id", "left")
-        .join(terms, "problem_id", "left")
-        .select(
-            "problem_id",
-            F.coalesce("n_cells_a", F.lit(0)).cast("long").alias("n_cells_a"),
-            F.coalesce("n_cells_b", F.lit(0)).cast("long").alias("n_cells_b"),
-            F.coalesce("join_terms", F.lit(0)).cast("long").alias("join_terms"),
-            (F.col("m") * F.col("n") * F.col("p")).alias("dense_terms"),
-            F.greatest(F.lit(1), F.ceil(F.col("m") * F.col("n") / PANEL_VALUES)).cast("long").alias("row_bands"),
-            F.greatest(F.lit(1), F.ceil(F.col("n") * F.col("p") / PANEL_VALUES)).cast("long").alias("col_bands"),
-        )
-    )
-    method = F.when(F.col("join_terms") * DENSE_SPEEDUP > F.col("dense_terms"), "tiles").otherwise("join")
-    return out.select(
-        "problem_id", "n_cells_a", "n_cells_b", "join_terms", "dense_terms", method.alias("method"), "row_bands", "col_bands"
-    )
+    return method_advice(sp.merged, sp.status.where("valid").select("problem_id"), problem_shapes(sp.problems))
 
 
 def operand_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,3 +223,23 @@ def test_low_rank_factors_recover_a_low_rank_operand(spark):
     for row in v.where("problem_id = 1").collect():
         V[row.k, row.c] = row.v
     assert np.allclose(U @ V.T, exact, atol=1e-6)
+
+
+def test_adaptive_product_uses_tiles_for_large_dense_problems(spark, monkeypatch):
+    import tallymat.operators.matrix as mx
+    from tallymat.operators.matrix import method_advice
+
+    monkeypatch.setattr(mx, "TILE_MIN_TERMS", 1)
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 16, (6, 5)).astype(float)
+    b = rng.integers(0, 16, (5, 4)).astype(float)
+    rows = cells_of(a.tolist(), b.tolist()) + [(2, "0", 0, 3, 1.0), (2, "1", 3, 2, 2.0)]
+    merged = merge_duplicate_cells(spark.createDataFrame(rows, CELLS))
+    shapes = problem_shapes(spark.createDataFrame([(1, 6, 5, 4, None, None, None), (2, 9, 9, 9, None, None, None)], PROBLEMS))
+    ids = spark.createDataFrame([(1,), (2,)], "problem_id long")
+    advice = {r.problem_id: r for r in method_advice(merged, ids, shapes).collect()}
+    assert advice[1].method == "tiles" and advice[1].join_terms == 6 * 5 * 4
+    assert advice[2].method == "join" and advice[2].join_terms == 1
+    sparse_pair = matmul_blocked(left_operand(merged), right_operand(merged),
+                                 shapes.where("problem_id = 2"), pairs_only=True).collect()
+    assert [(r.i, r.j, r.v) for r in sparse_pair] == [(0, 2, 2.0)]
