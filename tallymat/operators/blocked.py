@@ -53,8 +53,9 @@ def _multiply_tile(key, vectors):
     if rows == 0 or cols == 0:
         return pd.DataFrame({"problem_id": [], "i": [], "j": [], "v": []})
     pairs_only = bool(vectors["pairs_only"].iat[0])
-    panel_a = np.zeros((rows, n))
-    panel_b = np.zeros((n, cols))
+    float32 = bool(vectors["float32"].iat[0])
+    panel_a = np.zeros((rows, n), dtype=np.float32 if float32 else np.float64)
+    panel_b = np.zeros((n, cols), dtype=np.float32 if float32 else np.float64)
     seen_a = np.zeros((rows, n), dtype=np.float32) if pairs_only else None
     seen_b = np.zeros((n, cols), dtype=np.float32) if pairs_only else None
     for side, panel, seen, origin in ((0, panel_a, seen_a, r0), (1, panel_b, seen_b, c0)):
@@ -69,7 +70,14 @@ def _multiply_tile(key, vectors):
         panel[cells] = vs
         if pairs_only:
             seen[cells] = 1.0
-    tile = panel_a @ panel_b
+    if float32:
+        # Sum rounded 32-bit terms from 0 in ascending k; absent pairs add an exact 0.
+        tile = np.zeros((rows, cols), dtype=np.float32)
+        for k in range(n):
+            tile += np.multiply.outer(panel_a[:, k], panel_b[k, :])
+        tile = tile.astype(np.float64)
+    else:
+        tile = panel_a @ panel_b
     ii, jj = np.meshgrid(np.arange(rows, dtype=np.int64) + r0, np.arange(cols, dtype=np.int64) + c0, indexing="ij")
     keep = (seen_a @ seen_b > 0).ravel() if pairs_only else slice(None)
     return pd.DataFrame(
@@ -87,12 +95,16 @@ def _vectors(cells: DataFrame, line: str) -> DataFrame:
     )
 
 
-def matmul_blocked(a: DataFrame, b: DataFrame, grid: DataFrame, pairs_only: bool = False) -> DataFrame:
+def matmul_blocked(
+    a: DataFrame, b: DataFrame, grid: DataFrame, pairs_only: bool = False, float32: bool = False
+) -> DataFrame:
     """All cells of every tile that received input, cropped to m x p.
 
     With ``pairs_only``, only cells where some inner index pairs an A cell with
     a B cell are returned (the cells a join product has), found by also
-    multiplying the two presence patterns.
+    multiplying the two presence patterns.  With ``float32``, values are
+    32-bit and each cell is summed from 0 in ascending inner index, each term
+    rounded to 32 bits (the value is returned as a double holding that float).
 
     ``a``: ``problem_id, i, k, v``; ``b``: ``problem_id, k, j, v`` (merged, one
     cell per coordinate, absent cells 0).  ``grid``: ``problem_id, m, n, p,
@@ -101,7 +113,7 @@ def matmul_blocked(a: DataFrame, b: DataFrame, grid: DataFrame, pairs_only: bool
     Cells are first gathered into A rows and B columns (arrays bounded by n),
     so a tile's group holds ``rows + cols`` array rows, not every cell.
     """
-    shape_cols = ["m", "n", "p", "rb", "cb", F.lit(pairs_only).alias("pairs_only")]
+    shape_cols = ["m", "n", "p", "rb", "cb", F.lit(pairs_only).alias("pairs_only"), F.lit(float32).alias("float32")]
     ga = _vectors(a, "i").join(grid, "problem_id").select(
         "problem_id",
         F.expr("x div rb").alias("rt"),

@@ -77,12 +77,13 @@ class StoredProblems:
     def b(self) -> DataFrame:
         return right_operand(self.merged)
 
-    def product(self, salted: bool = True) -> DataFrame:
+    def product(self, salted: bool = True, float32: bool = False) -> DataFrame:
         """The product of every valid problem, by the method its density calls for.
 
         Sparse problems use the join (salted for hot problems); dense ones use
         the dense tile kernel on a grid sized to a memory budget, keeping only
         cells with a matching pair so both methods return the same cells.
+        With ``float32`` both methods sum 32-bit terms in ascending inner index.
         """
         advice = per_problem(
             method_advice(self.merged, self.status.where("valid").select("problem_id"), problem_shapes(self.problems)),
@@ -93,13 +94,18 @@ class StoredProblems:
             "problem_id", F.col("row_bands").alias("_rows"), F.col("col_bands").alias("_cols")
         )
         a_join, b_join = (x.join(by_join, "problem_id", "left_semi") for x in (self.a, self.b))
-        joined = matmul(a_join, b_join, per_problem(hot_problem_salts(a_join), self.problems) if salted else None)
+        if float32:
+            joined = matmul_float32_op(a_join, b_join)
+        else:
+            joined = matmul(a_join, b_join, per_problem(hot_problem_salts(a_join), self.problems) if salted else None)
         grid = problem_shapes(
             self.problems.join(by_tiles, "problem_id").drop("row_groups", "col_groups")
             .withColumnRenamed("_rows", "row_groups").withColumnRenamed("_cols", "col_groups")
         )
         a_tile, b_tile = (x.join(by_tiles.select("problem_id"), "problem_id", "left_semi") for x in (self.a, self.b))
-        tiled = matmul_blocked(a_tile, b_tile, grid, pairs_only=True)
+        tiled = matmul_blocked(a_tile, b_tile, grid, pairs_only=True, float32=float32)
+        if float32:
+            tiled = tiled.withColumn("v", F.col("v").cast("float"))
         return joined.unionByName(tiled)
 
     def report_failures(self, out: str) -> None:
@@ -214,7 +220,7 @@ def matmul_float32(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or work_dir(spark, "matmul_float32")
     sp = StoredProblems(spark, data_dir, float32=True)
     sp.report_failures(out)
-    return matmul_float32_op(sp.a, sp.b)
+    return sp.product(float32=True)
 
 
 def product_checksums(spark: SparkSession, data_dir: str) -> DataFrame:

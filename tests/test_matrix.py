@@ -243,3 +243,21 @@ def test_adaptive_product_uses_tiles_for_large_dense_problems(spark, monkeypatch
     sparse_pair = matmul_blocked(left_operand(merged), right_operand(merged),
                                  shapes.where("problem_id = 2"), pairs_only=True).collect()
     assert [(r.i, r.j, r.v) for r in sparse_pair] == [(0, 2, 2.0)]
+
+
+def test_dense_float32_tiles_equal_the_ordered_fold(spark):
+    rng = np.random.default_rng(9)
+    m, n, p = 7, 33, 5
+    a = rng.uniform(-1, 1, (m, n)).astype(np.float32)
+    b = rng.uniform(-1, 1, (n, p)).astype(np.float32)
+    a[0, :] = 0
+    a[1, 3] = 16777216.0
+    rows = cells_of(a.tolist(), b.tolist())
+    rows = [r for r in rows if not (r[1] == "0" and r[2] == 2 and r[3] % 2 == 0)]
+    m32 = merge_duplicate_cells_float32(spark.createDataFrame(rows, CELLS))
+    shapes = problem_shapes(spark.createDataFrame([(1, m, n, p, 2, 2, None)], PROBLEMS))
+    tiles = {(r.i, r.j): np.float32(r.v) for r in matmul_blocked(left_operand(m32), right_operand(m32), shapes,
+                                                                   pairs_only=True, float32=True).collect()}
+    joined = {(r.i, r.j): np.float32(r.v) for r in matmul_float32(left_operand(m32), right_operand(m32)).collect()}
+    assert tiles.keys() == joined.keys()
+    assert all(tiles[c].view(np.int32) == joined[c].view(np.int32) or (tiles[c] == 0 and joined[c] == 0) for c in joined)
