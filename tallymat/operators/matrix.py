@@ -414,8 +414,8 @@ def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None =
 DENSE_SPEEDUP = 100
 # Values of one operand panel a tile may hold (8 bytes each).
 PANEL_VALUES = 4_000_000
-# Below this many dense terms a problem is small: a join finishes it in well under a second.
-TILE_MIN_TERMS = 100_000_000
+# Below this many dense-equivalent terms (10^7 join terms) a join is as quick as tiles with Python start-up.
+TILE_MIN_TERMS = 1_000_000_000
 
 
 def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymat.operators.blocked import matmul_blocked
-from tallymat.operators.float32_tiles import reference_tiles_product
+from tallymat.operators.float32_tiles import padded_tiles_float32_product
 from tallymat.operators.lowrank import low_rank_factors
 from tallymat.operators.matrix import (
     A_TAG,
@@ -495,7 +495,7 @@ def matrix_multiply_reference_tiles(spark: SparkSession, data_dir: str, out_dir:
     out = out_dir or work_dir(spark, "matrix_multiply_reference_tiles")
     tp = TextProblems(spark, data_dir, float32=True)
     tp.report_failures(out)
-    product = reference_tiles_product(left_operand(tp.merged), right_operand(tp.merged), tp.shapes)
+    product = padded_tiles_float32_product(left_operand(tp.merged), right_operand(tp.merged), tp.shapes)
     write_lines(product, f"{out}/cells", cell_line(), partition_by=["problem_id"])
     return product
 

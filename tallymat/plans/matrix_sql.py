@@ -231,7 +231,7 @@ counts AS (SELECT problem_id, count(*) FILTER (WHERE tag = '0') AS na, count(*)
            FROM merged GROUP BY problem_id)
 SELECT v.problem_id, coalesce(na, 0)::BIGINT AS n_cells_a, coalesce(nb, 0)::BIGINT AS n_cells_b,
        coalesce(join_terms, 0)::BIGINT AS join_terms, (s.m * s.n * s.p)::BIGINT AS dense_terms,
-       CASE WHEN coalesce(join_terms, 0) * 100 > s.m * s.n * s.p AND coalesce(join_terms, 0) * 100 >= 100000000
+       CASE WHEN coalesce(join_terms, 0) * 100 > s.m * s.n * s.p AND coalesce(join_terms, 0) * 100 >= 1000000000
             THEN 'tiles' ELSE 'join' END AS method,
        greatest(1, ceil(s.m * s.n / 4000000))::BIGINT AS row_bands,
        greatest(1, ceil(s.n * s.p / 4000000))::BIGINT AS col_bands
