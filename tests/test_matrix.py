@@ -261,3 +261,24 @@ def test_dense_float32_tiles_equal_the_ordered_fold(spark):
     joined = {(r.i, r.j): np.float32(r.v) for r in matmul_float32(left_operand(m32), right_operand(m32)).collect()}
     assert tiles.keys() == joined.keys()
     assert all(tiles[c].view(np.int32) == joined[c].view(np.int32) or (tiles[c] == 0 and joined[c] == 0) for c in joined)
+
+
+def test_export_writes_every_product_cell(spark, small_dir, fresh_dir):
+    import glob
+    import os
+
+    out = os.path.join(fresh_dir, "export")
+    lines = matrix_jobs.export_product_cells(spark, small_dir, out_dir=out).collect()
+    product = matrix_jobs.multiply_stored_problems(spark, small_dir).collect()
+    assert len(lines) == len(product)
+    want = {(r.problem_id, f"{r.i},{r.j}") for r in product}
+    assert {(r.problem_id, r.line.rsplit(",", 1)[0]) for r in lines} == want
+    for r in lines:
+        value = r.line.rsplit(",", 1)[1]
+        assert "." in value and np.float32(float(value)) == np.float32(float(value))
+    written = set()
+    for path in glob.glob(os.path.join(out, "cells", "problem_id=*", "part-*")):
+        pid = int(path.split("problem_id=")[1].split(os.sep)[0])
+        with open(path, encoding="utf-8") as fh:
+            written |= {(pid, line) for line in fh.read().splitlines()}
+    assert written == {(r.problem_id, r.line) for r in lines}
