@@ -26,6 +26,7 @@ from tallymat.operators.matrix import (
     matmul,
     matmul_float32 as matmul_float32_op,
     merge_duplicate_cells as merge_duplicate_cells_op,
+    PANEL_VALUES,
     merge_duplicate_cells_float32,
     method_advice,
     per_problem,
@@ -515,16 +516,27 @@ def generate_and_multiply(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Generate each seeded problem's operands and multiply them tile by tile.
 
     Generated operands are dense, so the product uses the dense tile kernel
-    with each problem's requested grid; results are written as ``row,col,value``
-    lines per problem.
+    on each problem's requested grid, refined so every panel fits a memory
+    budget; results are written as ``row,col,value`` lines per problem.
     """
     out = out_dir or work_dir(spark, "generate_and_multiply")
     problems = load_problems(spark, data_dir).where(F.col("seed").isNotNull())
     cells = generate_matrices(problems)
     a = cells.where(F.col("tag") == A_TAG).select("problem_id", "i", F.col("j").alias("k"), "v")
     b = cells.where(F.col("tag") == B_TAG).select("problem_id", F.col("i").alias("k"), "j", "v")
-    # The grid is read separately so it does not share lineage with the generated cells.
-    grid = problem_shapes(load_problems(spark, data_dir).where(F.col("seed").isNotNull()))
+    # The grid is read separately so it does not share lineage with the generated cells.  Every
+    # tile of a dense problem receives input, so the grid only sets the work per task: the
+    # requested groups, raised until each operand panel holds at most PANEL_VALUES values.
+    seeded = load_problems(spark, data_dir).where(F.col("seed").isNotNull())
+    grid = problem_shapes(
+        seeded.withColumn(
+            "row_groups",
+            F.greatest(F.coalesce("row_groups", F.lit(1)), F.ceil(F.col("m") * F.col("n") / PANEL_VALUES)).cast("int"),
+        ).withColumn(
+            "col_groups",
+            F.greatest(F.coalesce("col_groups", F.lit(1)), F.ceil(F.col("n") * F.col("p") / PANEL_VALUES)).cast("int"),
+        )
+    )
     product = matmul_blocked(a, b, grid)
     product.write.parquet(f"{out}/product")
     result = spark.read.parquet(f"{out}/product")
