@@ -67,7 +67,10 @@ class StoredProblems:
         valid_ids = per_problem(self.status.where("valid").select("problem_id"), self.problems)
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(self.cells).select("problem_id", "tag", "i", "j", "v")
-        self.merged = merged.join(valid_ids, "problem_id", "left_semi")
+        # Merged cells feed several products and counts: store them once (in the
+        # checkpoint folder) instead of re-merging every cell for each use.
+        ensure_checkpoint_dir(spark)
+        self.merged = merged.join(valid_ids, "problem_id", "left_semi").checkpoint()
         self.shapes = per_problem(problem_shapes(self.problems).join(valid_ids, "problem_id", "left_semi"), self.problems)
 
     @property
@@ -458,7 +461,8 @@ class TextProblems:
         good = classified.where(F.col("status") == "good").select("problem_id", "tag", "i", "j", value)
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(good).select("problem_id", "tag", "i", "j", "v")
-        self.merged = merged.join(bad, "problem_id", "left_anti")
+        ensure_checkpoint_dir(spark)
+        self.merged = merged.join(bad, "problem_id", "left_anti").checkpoint()
         self.shapes = per_problem(problem_shapes(problems).join(bad, "problem_id", "left_anti"), problems)
 
     def report_failures(self, out: str) -> None:
