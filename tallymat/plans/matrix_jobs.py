@@ -27,6 +27,7 @@ from tallymat.operators.matrix import (
     matmul_float32 as matmul_float32_op,
     merge_duplicate_cells as merge_duplicate_cells_op,
     PANEL_VALUES,
+    TILE_MIN_TERMS,
     merge_duplicate_cells_float32,
     method_advice,
     per_problem,
@@ -519,15 +520,23 @@ def generate_operands(spark: SparkSession, data_dir: str, out_dir: str | None =
 def generate_and_multiply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generate each seeded problem's operands and multiply them tile by tile.
 
-    Generated operands are dense, so the product uses the dense tile kernel
-    on each problem's requested grid, refined so every panel fits a memory
-    budget; results are written as ``row,col,value`` lines per problem.
+    Generated operands are dense.  Problems with at least ``TILE_MIN_TERMS``
+    dense terms use the dense tile kernel on the requested grid, refined so
+    every panel fits a memory budget; smaller ones use the join.  Results are
+    written as ``row,col,value`` lines per problem.
     """
     out = out_dir or work_dir(spark, "generate_and_multiply")
     problems = load_problems(spark, data_dir).where(F.col("seed").isNotNull())
     cells = generate_matrices(problems)
     a = cells.where(F.col("tag") == A_TAG).select("problem_id", "i", F.col("j").alias("k"), "v")
     b = cells.where(F.col("tag") == B_TAG).select("problem_id", F.col("i").alias("k"), "j", "v")
+    # Dense operands: every output cell has a pair, so a join gives the same cells.  Small
+    # problems take the join; large ones the tile kernel.
+    dense_terms = F.col("m") * F.col("n") * F.col("p")
+    large = per_problem(problems.where(dense_terms >= TILE_MIN_TERMS).select("problem_id"), problems)
+    joined = matmul(a.join(large, "problem_id", "left_anti"), b.join(large, "problem_id", "left_anti"))
+    a = a.join(large, "problem_id", "left_semi")
+    b = b.join(large, "problem_id", "left_semi")
     # The grid is read separately so it does not share lineage with the generated cells.  Every
     # tile of a dense problem receives input, so the grid only sets the work per task: the
     # requested groups, raised until each operand panel holds at most PANEL_VALUES values.
@@ -541,7 +550,7 @@ def generate_and_multiply(spark: SparkSession, data_dir: str, out_dir: str | Non
             F.greatest(F.coalesce("col_groups", F.lit(1)), F.ceil(F.col("n") * F.col("p") / PANEL_VALUES)).cast("int"),
         )
     )
-    product = matmul_blocked(a, b, grid)
+    product = matmul_blocked(a, b, grid).unionByName(joined)
     product.write.parquet(f"{out}/product")
     result = spark.read.parquet(f"{out}/product")
     write_lines(result, f"{out}/cells", cell_line(), partition_by=["problem_id"])

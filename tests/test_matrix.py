@@ -282,3 +282,10 @@ def test_export_writes_every_product_cell(spark, small_dir, fresh_dir):
         with open(path, encoding="utf-8") as fh:
             written |= {(pid, line) for line in fh.read().splitlines()}
     assert written == {(r.problem_id, r.line) for r in lines}
+
+
+def test_generated_products_by_tiles_and_by_join_agree(spark, small_dir, monkeypatch):
+    want = duck(matrix_sql.GENERATE_AND_MULTIPLY_SQL, small_dir)
+    assert_same_rows(matrix_jobs.generate_and_multiply(spark, small_dir), want)
+    monkeypatch.setattr(matrix_jobs, "TILE_MIN_TERMS", 1)
+    assert_same_rows(matrix_jobs.generate_and_multiply(spark, small_dir), want)
