@@ -9,8 +9,9 @@ Jobs:
   multiply-tiled IN OUT M N P K L   the same on a K x L grid of output tiles
   generate OUT M N P [SEED]         tag,row,col,value of seeded dense operands
 
-The session comes from ``spark-submit`` settings; ``spark.checkpoint.dir``
-must name a shared folder for the sorted outputs.
+Options before the job name: ``--master URL`` and ``--conf key=value``
+(repeatable), for runs outside ``spark-submit``.  ``spark.checkpoint.dir``
+must name a folder every executor can reach; the sorted outputs use it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tallymat.plans import file_jobs
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallymat")
+    parser.add_argument("--master", default=None)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("wordcount", "histogram-by-word", "offsets"):
         s = sub.add_parser(name)
@@ -51,7 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("seed", type=int, nargs="?", default=0)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tallymat-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tallymat-{args.job}")
+    if args.master:
+        builder = builder.master(args.master)
+    for item in args.conf:
+        key, _, value = item.partition("=")
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     try:
         if args.job == "wordcount":
             file_jobs.word_count_sorted_by_word(spark, args.src, args.out)

@@ -66,3 +66,20 @@ def test_generate_job(spark, fresh_dir):
     file_jobs.generate_operand_files(spark, os.path.join(fresh_dir, "g"), 2, 2, 2, 0)
     assert sorted(read_parts(os.path.join(fresh_dir, "g"))) == sorted(
         ["0,0,0,8", "0,0,1,14", "0,1,0,11", "0,1,1,3", "1,0,0,7", "1,0,1,7", "1,1,0,9", "1,1,1,3"])
+
+
+def test_command_line_runs_a_job(fresh_dir):
+    import subprocess
+    import sys
+
+    src = os.path.join(fresh_dir, "in")
+    write(src, "input", "b a b\r\nc\n")
+    out = os.path.join(fresh_dir, "out")
+    cmd = [sys.executable, "-m", "tallymat", "--master", "local[2]",
+           "--conf", f"spark.checkpoint.dir={os.path.join(fresh_dir, 'ckpt')}", "--conf", "spark.ui.enabled=false",
+           "wordcount", src, out]
+    done = subprocess.run(cmd, capture_output=True, text=True, timeout=300, env=os.environ.copy())
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert read_parts(out) == ["a\t1", "b\t2", "c\t1"]
+    again = subprocess.run(cmd, capture_output=True, text=True, timeout=300, env=os.environ.copy())
+    assert again.returncode == 1  # the output folder exists
