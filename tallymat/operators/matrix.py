@@ -108,17 +108,14 @@ def assign_tiles(cells: DataFrame, problems: DataFrame) -> DataFrame:
     is_a = F.col("tag") == A_TAG
     index = F.when(is_a, F.col("i")).otherwise(F.col("j"))
     band = F.when(is_a, F.col("rb")).otherwise(F.col("cb"))
-    return shaped.select(
+    return shaped.select("problem_id", "tag", "i", "j", "v", index.alias("_x"), band.alias("_b")).select(
         "problem_id",
         "tag",
         "i",
         "j",
         "v",
-        (index - index % band).cast("long").alias("_x0"),
-        band.alias("_b"),
-        (index % band).cast("long").alias("local"),
-    ).select(
-        "problem_id", "tag", "i", "j", "v", (F.col("_x0") / F.col("_b")).cast("long").alias("tile"), "local"
+        F.expr("_x div _b").alias("tile"),
+        (F.col("_x") % F.col("_b")).alias("local"),
     )
 
 
