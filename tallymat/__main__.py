@@ -3,7 +3,8 @@
 Jobs:
   wordcount IN OUT                  word<TAB>count, ordered by word
   histogram-by-word IN OUT          count<TAB>word, ordered by word
-  histogram IN OUT [--shards N]     OUT/out1 stored counts, OUT/out2 most frequent first
+  histogram IN OUT [--shards N] [--counts-format parquet|sequence]
+                                    OUT/out1 stored counts, OUT/out2 most frequent first
   offsets IN OUT                    offset<TAB>tokens, offsets ordered as text
   multiply IN OUT M N P             row,col,value of A x B
   multiply-tiled IN OUT M N P K L   the same on a K x L grid of output tiles
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("src")
     s.add_argument("out")
     s.add_argument("--shards", type=int, default=None)
+    s.add_argument("--counts-format", choices=["parquet", "sequence"], default="parquet")
     s = sub.add_parser("multiply")
     s.add_argument("src")
     s.add_argument("out")
@@ -67,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "histogram-by-word":
             file_jobs.word_histogram_sorted_by_word(spark, args.src, args.out)
         elif args.job == "histogram":
-            file_jobs.word_histogram_sorted_by_frequency(spark, args.src, args.out, args.shards)
+            file_jobs.word_histogram_sorted_by_frequency(spark, args.src, args.out, args.shards, args.counts_format)
         elif args.job == "offsets":
             file_jobs.tokens_by_line_offset_files(spark, args.src, args.out)
         elif args.job == "multiply":

@@ -44,14 +44,17 @@ def word_histogram_sorted_by_word(spark: SparkSession, src: str, out: str) -> Da
     return ranked
 
 
-def word_histogram_sorted_by_frequency(spark: SparkSession, src: str, out: str, shards: int | None = None) -> DataFrame:
+def word_histogram_sorted_by_frequency(
+    spark: SparkSession, src: str, out: str, shards: int | None = None, counts_format: str = "parquet"
+) -> DataFrame:
     """Two stages: store unsorted counts at ``<out>/out1``, then write ``<out>/out2``.
 
     ``out2`` holds ``count<TAB>word`` lines, most frequent first; with
     ``shards``, one folder per ``count mod shards``, each descending.
+    ``counts_format`` is ``parquet`` or ``sequence`` for the stored stage.
     """
-    write_counts(word_count(read_lines(spark, src), "line"), f"{out}/out1")
-    counts = read_counts(spark, f"{out}/out1")
+    write_counts(word_count(read_lines(spark, src), "line"), f"{out}/out1", counts_format)
+    counts = read_counts(spark, f"{out}/out1", fmt=counts_format)
     order = [F.col("cnt").desc(), F.col("word")]
     if shards:
         ranked = with_position(counts.withColumn("shard", (F.col("cnt") % shards).cast("int")), order, ["shard"])

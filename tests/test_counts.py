@@ -25,3 +25,22 @@ def test_count_shard_matches_partitioner(spark):
 @pytest.mark.parametrize("name", sorted(n[:-4].lower() for n in dir(count_jobs) if n.endswith("_SQL")))
 def test_count_job_matches_sql(spark, small_dir, name):
     assert_same_rows(getattr(count_jobs, name)(spark, small_dir), duck(getattr(count_jobs, name.upper() + "_SQL"), small_dir))
+
+
+def test_counts_round_trip_in_both_formats(spark, fresh_dir):
+    import os
+
+    import pytest
+
+    from tallymat.sources.counts import read_counts, write_counts
+
+    counts = spark.createDataFrame([("a", 3), ('"q"', 1), ("é", 2147483647)], "word string, cnt long")
+    for fmt in ("parquet", "sequence"):
+        path = os.path.join(fresh_dir, fmt)
+        write_counts(counts, path, fmt)
+        back = read_counts(spark, path, fmt=fmt)
+        assert back.schema.simpleString() == "struct<word:string,cnt:bigint>"
+        assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in counts.collect())
+    wide = spark.createDataFrame([("big", 2**31)], "word string, cnt long")
+    with pytest.raises(ValueError):
+        write_counts(wide, os.path.join(fresh_dir, "wide"), "sequence")

@@ -83,3 +83,10 @@ def test_command_line_runs_a_job(fresh_dir):
     assert read_parts(out) == ["a\t1", "b\t2", "c\t1"]
     again = subprocess.run(cmd, capture_output=True, text=True, timeout=300, env=os.environ.copy())
     assert again.returncode == 1  # the output folder exists
+
+
+def test_histogram_through_a_sequence_file_stage(spark, fresh_dir):
+    write(os.path.join(fresh_dir, "in"), "input", "d d d d b b b c c a B")
+    file_jobs.word_histogram_sorted_by_frequency(
+        spark, os.path.join(fresh_dir, "in"), os.path.join(fresh_dir, "h"), counts_format="sequence")
+    assert read_parts(os.path.join(fresh_dir, "h", "out2")) == ["4\td", "3\tb", "2\tc", "1\tB", "1\ta"]
