@@ -5,7 +5,7 @@ Jobs:
   histogram-by-word IN OUT          count<TAB>word, ordered by word
   histogram IN OUT [--shards N] [--counts-format parquet|sequence]
                                     OUT/out1 stored counts, OUT/out2 most frequent first
-  offsets IN OUT                    offset<TAB>tokens, offsets ordered as text
+  offsets IN OUT [--split-files]    offset<TAB>tokens, offsets ordered as text
   multiply IN OUT M N P             row,col,value of A x B
   multiply-tiled IN OUT M N P K L   the same on a K x L grid of output tiles
   generate OUT M N P [SEED]         tag,row,col,value of seeded dense operands
@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
         s = sub.add_parser(name)
         s.add_argument("src")
         s.add_argument("out")
+        if name == "offsets":
+            s.add_argument("--split-files", action="store_true")
     s = sub.add_parser("histogram")
     s.add_argument("src")
     s.add_argument("out")
@@ -71,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "histogram":
             file_jobs.word_histogram_sorted_by_frequency(spark, args.src, args.out, args.shards, args.counts_format)
         elif args.job == "offsets":
-            file_jobs.tokens_by_line_offset_files(spark, args.src, args.out)
+            file_jobs.tokens_by_line_offset_files(spark, args.src, args.out, args.split_files)
         elif args.job == "multiply":
             file_jobs.matrix_multiply_files(spark, args.src, args.out, args.m, args.n, args.p)
         elif args.job == "multiply-tiled":

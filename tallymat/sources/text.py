@@ -30,3 +30,20 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     lines and line ends; a file must fit in one task's memory.
     """
     return file_lines(read_files(spark, path), "file_path", "body")
+
+
+def read_line_offsets_split(spark: SparkSession, path: str) -> DataFrame:
+    """``byte_offset, line`` for every line under ``path``, read split by split.
+
+    Hadoop's line reader gives each line's starting byte in its file as the
+    record key and handles lines that cross split boundaries, so files of any
+    size are read by many tasks.  Records pass through Python on the way in,
+    and the file a line came from is not kept.
+    """
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        path,
+        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+    )
+    return spark.createDataFrame(pairs.map(lambda kv: (int(kv[0]), kv[1])), "byte_offset long, line string")

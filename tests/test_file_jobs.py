@@ -43,6 +43,11 @@ def test_offsets_job(spark, fresh_dir):
     write(src, "mat2", "3 4 5\n1 2 7\n6 8 9\n")
     file_jobs.tokens_by_line_offset_files(spark, src, os.path.join(fresh_dir, "out"))
     assert read_parts(os.path.join(fresh_dir, "out")) == ["0\t6", "12\t6", "6\t6"]
+    write(src, "odd", "é b\r\n\nc\rd e f")
+    whole = file_jobs.tokens_by_line_offset_files(spark, src, os.path.join(fresh_dir, "whole"))
+    split = file_jobs.tokens_by_line_offset_files(spark, src, os.path.join(fresh_dir, "split"), split_files=True)
+    assert read_parts(os.path.join(fresh_dir, "whole")) == read_parts(os.path.join(fresh_dir, "split"))
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
 
 
 def test_multiply_jobs(spark, fresh_dir):
