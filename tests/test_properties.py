@@ -42,3 +42,34 @@ def test_bom_stays_in_the_first_token(spark):
     row = df.select(tokens("t").alias("toks")).collect()[0]
     assert row.toks == ["﻿a", "b", "c"]
     assert [r.byte_offset for r in file_lines(df, "id", "t").orderBy("line_no").collect()] == [0, 8]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(1, 9), st.integers(1, 9), st.floats(0.1, 0.9), st.integers(0, 10_000))
+def test_times_identity_is_the_same_matrix(spark, m, n, density, seed):
+    import numpy as np
+
+    from tallymat.operators.matrix import left_operand, matmul, merge_duplicate_cells, right_operand
+
+    rng = np.random.default_rng(seed)
+    a_cells = [(1, "0", i, k, float(rng.integers(-9, 10))) for i in range(m) for k in range(n) if rng.random() < density]
+    eye = [(1, "1", k, k, 1.0) for k in range(n)]
+    merged = merge_duplicate_cells(spark.createDataFrame(a_cells + eye, "problem_id long, tag string, i long, j long, v double"))
+    got = {(r.i, r.j): r.v for r in matmul(left_operand(merged), right_operand(merged)).collect()}
+    assert got == {(i, k): v for _, _, i, k, v in a_cells}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from tallymat.operators.ordering import with_position
+    from tallymat.operators.text import word_count
+
+    # Made-up lines with many ties in count.
+    texts = [(i, " ".join(f"w{(i * 7 + j) % 53}" for j in range(i % 11 + 1))) for i in range(400)]
+    df = spark.createDataFrame(texts, "id long, t string")
+    results = []
+    for parts in (1, 3, 16):
+        ranked = with_position(word_count(df.repartition(parts), "t"), [F.col("cnt").desc(), F.col("word")], partitions=parts)
+        results.append(sorted(tuple(r) for r in ranked.collect()))
+    assert results[0] == results[1] == results[2]
