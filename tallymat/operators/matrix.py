@@ -59,6 +59,8 @@ def problem_shapes(problems: DataFrame) -> DataFrame:
 
 # Per-problem tables (ids, shapes, salts) are broadcast while the problems table has at most this many rows.
 BROADCAST_PROBLEMS = 2_000_000
+# Dense per-problem column sums are broadcast while all problems together have at most this many columns.
+BROADCAST_COLUMN_SUMS = 8_000_000
 
 
 def per_problem(table: DataFrame, problems: DataFrame) -> DataFrame:
@@ -314,39 +316,52 @@ def filled_product(
     rows_prod = product_rows(matmul(a, b))
     row_sums = a.groupBy("problem_id", "i").agg(F.sum("v").alias("rowsum"))
     col_sums = b.groupBy("problem_id", "j").agg(F.sum("v").alias("colsum"))
-
-    all_cols = shapes.select(
-        "problem_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("p") - 1)).alias("j")
-    ).where(F.col("j") >= 0)
-    dense_cols = (
-        all_cols.join(col_sums, ["problem_id", "j"], "left")
-        .groupBy("problem_id")
-        .agg(F.array_sort(F.collect_list(F.struct("j", F.coalesce("colsum", F.lit(0.0)).alias("s")))).alias("_cs"))
-        .select("problem_id", F.transform("_cs", lambda x: x["s"]).alias("colsums"))
-    )
     rows = (
         output_rows(shapes.select("problem_id", "m", "n", "p").where(F.col("p") > 0))
         .repartition(n_part, "problem_id", "i")
         .join(row_sums, ["problem_id", "i"], "left")
         .join(rows_prod, ["problem_id", "i"], "left")
-        .join(dense_cols, "problem_id", "left")
     )
     cells = F.coalesce(F.col("cells"), F.array().cast("array<struct<j:bigint,v:double>>"))
     base = F.col("n").cast("double") * f * f + f * F.coalesce(F.col("rowsum"), F.lit(0.0))
+    gap_cols = _gap_columns(F.transform(cells, lambda x: x["j"]), F.lit(0).cast("long"), F.col("p"))
+
+    total_cols = shapes.agg(F.sum("p")).first()[0] or 0
+    if total_cols <= BROADCAST_COLUMN_SUMS:
+        # Every problem's column sums as one dense array: sum(p) values in all, broadcast.
+        all_cols = shapes.select(
+            "problem_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("p") - 1)).alias("j")
+        ).where(F.col("p") > 0)
+        dense_cols = (
+            all_cols.join(col_sums, ["problem_id", "j"], "left")
+            .groupBy("problem_id")
+            .agg(F.array_sort(F.collect_list(F.struct("j", F.coalesce("colsum", F.lit(0.0)).alias("s")))).alias("_cs"))
+            .select("problem_id", F.transform("_cs", lambda x: x["s"]).alias("colsums"))
+        )
+        rows = rows.join(F.broadcast(dense_cols), "problem_id", "left")
 
-    def colsum(j):
-        return F.coalesce(F.get(F.col("colsums"), j.cast("int")), F.lit(0.0))
+        def colsum(j):
+            return F.coalesce(F.get(F.col("colsums"), j.cast("int")), F.lit(0.0))
 
-    gaps = F.transform(
-        _gap_columns(F.transform(cells, lambda x: x["j"]), F.lit(0).cast("long"), F.col("p")),
-        lambda j: F.struct(j.alias("j"), (base + f * colsum(j)).alias("v")),
-    )
-    hits = F.transform(
-        cells, lambda x: F.struct(x["j"].alias("j"), (base + f * colsum(x["j"]) + x["v"]).alias("v"))
+        gaps = F.transform(gap_cols, lambda j: F.struct(j.alias("j"), (base + f * colsum(j)).alias("v")))
+        hits = F.transform(
+            cells, lambda x: F.struct(x["j"].alias("j"), (base + f * colsum(x["j"]) + x["v"]).alias("v"))
+        )
+        return rows.select("problem_id", "i", F.explode(F.concat(gaps, hits)).alias("c")).select(
+            "problem_id", "i", F.col("c.j").alias("j"), F.col("c.v").alias("v")
+        )
+    # Too many columns to broadcast: emit cells first, then add each column's sum by a
+    # join on (problem, column), which spreads every problem over many tasks.
+    partial = F.concat(
+        F.transform(gap_cols, lambda j: F.struct(j.alias("j"), base.alias("v"))),
+        F.transform(cells, lambda x: F.struct(x["j"].alias("j"), (base + x["v"]).alias("v"))),
     )
-    return rows.select("problem_id", "i", F.explode(F.concat(gaps, hits)).alias("c")).select(
+    emitted = rows.select("problem_id", "i", F.explode(partial).alias("c")).select(
         "problem_id", "i", F.col("c.j").alias("j"), F.col("c.v").alias("v")
     )
+    return emitted.join(col_sums, ["problem_id", "j"], "left").select(
+        "problem_id", "i", "j", (F.col("v") + f * F.coalesce(F.col("colsum"), F.lit(0.0))).alias("v")
+    )
 
 
 def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -381,10 +396,12 @@ def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None =
             ).alias("b_ranges")
         )
     )
+    # One row per problem with at most K (or L) entries: broadcast while the problems are few.
+    few = shapes.count() <= BROADCAST_PROBLEMS
     rows = (
         output_rows(shapes.select("problem_id", "m", "p", "rb").where(F.col("p") > 0))
-        .join(a_bands, "problem_id", "left")
-        .join(b_ranges, "problem_id", "left")
+        .join(F.broadcast(a_bands) if few else a_bands, "problem_id", "left")
+        .join(F.broadcast(b_ranges) if few else b_ranges, "problem_id", "left")
         .withColumn(
             "full_row",
             F.coalesce(F.array_contains(F.col("a_bands"), F.expr("i div rb")), F.lit(False)),

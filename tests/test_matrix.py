@@ -289,3 +289,14 @@ def test_generated_products_by_tiles_and_by_join_agree(spark, small_dir, monkeyp
     assert_same_rows(matrix_jobs.generate_and_multiply(spark, small_dir), want)
     monkeypatch.setattr(matrix_jobs, "TILE_MIN_TERMS", 1)
     assert_same_rows(matrix_jobs.generate_and_multiply(spark, small_dir), want)
+
+
+def test_filled_product_without_broadcast_matches(spark, monkeypatch):
+    import tallymat.operators.matrix as mx
+
+    monkeypatch.setattr(mx, "BROADCAST_COLUMN_SUMS", 0)
+    shapes = problem_shapes(spark.createDataFrame([(1, 3, 3, 3, None, None, None)], PROBLEMS))
+    merged = merge_duplicate_cells(spark.createDataFrame(cells_of(A, B, drop={(0, 1)}), CELLS))
+    c = grid(filled_product(merged, shapes).collect())
+    assert len(c) == 9 and [c[(0, j)] for j in range(3)] == [22, 30, 39]
+    assert [c[(1, j)] for j in range(3)] == [53, 74, 109]
