@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymat.operators.matrix import BROADCAST_PROBLEMS
 from tallymat.session import ensure_checkpoint_dir
 
 TRANSFORM_SCHEMA = "problem_id long, c long, c_out long, t double"
@@ -38,16 +39,21 @@ def _transform(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"problem_id": pid, "c": cc.ravel(), "c_out": oo.ravel(), "t": t.ravel()})
 
 
-def orthonormalize(y: DataFrame, index: str) -> DataFrame:
-    """Columns of each problem's ``y`` (``problem_id, index, c, y``) made orthonormal."""
+def orthonormalize(y: DataFrame, index: str, broadcast: bool = True) -> DataFrame:
+    """Columns of each problem's ``y`` (``problem_id, index, c, y``) made orthonormal.
+
+    ``broadcast`` sends the per-problem r x r transforms to every task; pass
+    False when the number of problems is not known to be small.
+    """
     left = y.select("problem_id", index, "c", F.col("y").alias("y1"))
     right = y.select("problem_id", index, F.col("c").alias("c2"), F.col("y").alias("y2"))
     gram = left.join(right, ["problem_id", index]).groupBy("problem_id", "c", "c2").agg(
         F.sum(F.col("y1") * F.col("y2")).alias("g")
     )
+    # r x r values per problem; broadcast so a hot problem's rows do not meet in r tasks.
     t = gram.groupBy("problem_id").applyInPandas(_transform, TRANSFORM_SCHEMA)
     return (
-        y.join(t, ["problem_id", "c"])
+        y.join(F.broadcast(t) if broadcast else t, ["problem_id", "c"])
         .groupBy("problem_id", index, F.col("c_out").alias("c"))
         .agg(F.sum(F.col("y") * F.col("t")).alias("y"))
     )
@@ -70,6 +76,7 @@ def low_rank_factors(a: DataFrame, shapes: DataFrame, rank: int = 4, iterations:
     The summary has ``problem_id, norm, residual, rel_error``.
     """
     ensure_checkpoint_dir(a.sparkSession)
+    few = shapes.count() <= BROADCAST_PROBLEMS
     omega = shapes.select(
         "problem_id",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("k"),
@@ -79,10 +86,10 @@ def low_rank_factors(a: DataFrame, shapes: DataFrame, rank: int = 4, iterations:
         "y", F.xxhash64("problem_id", "k", "c", F.lit(seed)).cast("double") / float(2**63)
     )
     a = a.checkpoint()
-    q = orthonormalize(_times(a, omega), "i").checkpoint()
+    q = orthonormalize(_times(a, omega), "i", few).checkpoint()
     for _ in range(iterations):
-        z = orthonormalize(_transposed_times(a, q).withColumnRenamed("k", "kk"), "kk").withColumnRenamed("kk", "k")
-        q = orthonormalize(_times(a, z), "i").checkpoint()
+        z = orthonormalize(_transposed_times(a, q).withColumnRenamed("k", "kk"), "kk", few).withColumnRenamed("kk", "k")
+        q = orthonormalize(_times(a, z), "i", few).checkpoint()
     v = _transposed_times(a, q)
     norm = a.groupBy("problem_id").agg(F.sum(F.col("v") * F.col("v")).alias("a2"))
     kept = v.groupBy("problem_id").agg(F.sum(F.col("y") * F.col("y")).alias("v2"))

@@ -106,7 +106,7 @@ def assign_tiles(cells: DataFrame, problems: DataFrame) -> DataFrame:
     ``ceil(p/L)``); ``tile * band + local`` gives the index back.  Cells whose
     problem has no problems row are dropped.
     """
-    shaped = known_tags(cells).join(problem_shapes(problems), "problem_id")
+    shaped = known_tags(cells).join(per_problem(problem_shapes(problems), problems), "problem_id")
     is_a = F.col("tag") == A_TAG
     index = F.when(is_a, F.col("i")).otherwise(F.col("j"))
     band = F.when(is_a, F.col("rb")).otherwise(F.col("cb"))
@@ -142,14 +142,14 @@ def problem_status(cells: DataFrame, problems: DataFrame) -> DataFrame:
     a kept cell has a null value, or an index lies outside its declared shape.
     Returns ``problem_id, valid, reason`` (reason null when valid).
     """
-    kept = known_tags(cells).join(problem_shapes(problems), "problem_id", "left")
-    per_problem = kept.groupBy("problem_id").agg(
+    kept = known_tags(cells).join(per_problem(problem_shapes(problems), problems), "problem_id", "left")
+    counts = kept.groupBy("problem_id").agg(
         F.max(F.col("m").isNotNull().cast("int")).alias("has_row"),
         F.sum(F.col("v").isNull().cast("int")).alias("n_null"),
         F.sum((~F.coalesce(in_shape(), F.lit(False))).cast("int")).alias("n_out"),
     )
     all_stored = cells.select("problem_id").distinct()
-    status = all_stored.join(per_problem, "problem_id", "left")
+    status = all_stored.join(counts, "problem_id", "left")
     reason = (
         F.when(F.col("has_row").isNull(), F.lit(None))
         .when(F.col("has_row") == 0, F.lit("no problems row"))

@@ -103,9 +103,12 @@ class StoredProblems:
             joined = matmul_float32_op(a_join, b_join)
         else:
             joined = matmul(a_join, b_join, per_problem(hot_problem_salts(a_join), self.problems) if salted else None)
-        grid = problem_shapes(
-            self.problems.join(by_tiles, "problem_id").drop("row_groups", "col_groups")
-            .withColumnRenamed("_rows", "row_groups").withColumnRenamed("_cols", "col_groups")
+        grid = per_problem(
+            problem_shapes(
+                self.problems.join(by_tiles, "problem_id").drop("row_groups", "col_groups")
+                .withColumnRenamed("_rows", "row_groups").withColumnRenamed("_cols", "col_groups")
+            ),
+            self.problems,
         )
         a_tile, b_tile = (x.join(by_tiles.select("problem_id"), "problem_id", "left_semi") for x in (self.a, self.b))
         tiled = matmul_blocked(a_tile, b_tile, grid, pairs_only=True, float32=float32)
@@ -139,7 +142,7 @@ def operand_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table-delivered problem: foreign tags, null values, out-of-shape and repeated cells."""
     problems = load_problems(spark, data_dir).where(F.col("input_format") == "table")
     shapes = problem_shapes(problems)
-    cells = load_cells(spark, data_dir).join(shapes.select("problem_id", "m", "n", "p"), "problem_id")
+    cells = load_cells(spark, data_dir).join(per_problem(shapes.select("problem_id", "m", "n", "p"), problems), "problem_id")
     kept = F.col("tag").isin(A_TAG, B_TAG)
     per_coord = cells.where(kept).groupBy("problem_id", "tag", "i", "j").agg(F.count(F.lit(1)).alias("c"))
     repeated = per_coord.groupBy("problem_id").agg(F.sum(F.col("c") - 1).alias("n_repeated"))
@@ -333,7 +336,7 @@ def operand_power_iteration(
         )
         norms = y.groupBy("problem_id").agg(F.sqrt(F.sum(F.col("y") * F.col("y"))).alias("lam"))
         x = (
-            y.join(norms.where(F.col("lam") > 0), "problem_id")
+            y.join(per_problem(norms.where(F.col("lam") > 0), sp.problems), "problem_id")
             .select("problem_id", F.col("i").alias("k"), (F.col("y") / F.col("lam")).alias("x"))
             .where(F.col("x") != 0)
         )
@@ -347,7 +350,7 @@ def operand_power_iteration(
     )
     return (
         idx.join(x.select("problem_id", F.col("k").alias("i"), "x"), ["problem_id", "i"], "left")
-        .join(lam, "problem_id", "left")
+        .join(per_problem(lam, sp.problems), "problem_id", "left")
         .select("problem_id", "i", F.coalesce("x", F.lit(0.0)).alias("x"), F.coalesce("lam", F.lit(0.0)).alias("lambda"))
     )
 
@@ -374,7 +377,7 @@ def sampled_matrix_product(
         F.least(F.lit(1.0), F.lit(float(samples)) / F.col("nk"))
     )
     u = F.pmod(F.xxhash64("problem_id", "k", F.lit(seed)), F.lit(1 << 30)).cast("double") / float(1 << 30)
-    kept = w.join(tot, "problem_id").select("problem_id", "k", pi.alias("pi")).where((u < F.col("pi")) & (F.col("pi") > 0))
+    kept = w.join(per_problem(tot, sp.problems), "problem_id").select("problem_id", "k", pi.alias("pi")).where((u < F.col("pi")) & (F.col("pi") > 0))
     a_s = a.join(kept, ["problem_id", "k"]).select("problem_id", "i", "k", (F.col("v") / F.col("pi")).alias("v"))
     b_s = b.join(kept.select("problem_id", "k"), ["problem_id", "k"], "left_semi")
     return matmul(a_s, b_s)
@@ -550,7 +553,7 @@ def generate_and_multiply(spark: SparkSession, data_dir: str, out_dir: str | Non
             F.greatest(F.coalesce("col_groups", F.lit(1)), F.ceil(F.col("n") * F.col("p") / PANEL_VALUES)).cast("int"),
         )
     )
-    product = matmul_blocked(a, b, grid).unionByName(joined)
+    product = matmul_blocked(a, b, per_problem(grid, seeded)).unionByName(joined)
     product.write.parquet(f"{out}/product")
     result = spark.read.parquet(f"{out}/product")
     write_lines(result, f"{out}/cells", cell_line(), partition_by=["problem_id"])
