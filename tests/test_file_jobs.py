@@ -95,3 +95,16 @@ def test_histogram_through_a_sequence_file_stage(spark, fresh_dir):
     file_jobs.word_histogram_sorted_by_frequency(
         spark, os.path.join(fresh_dir, "in"), os.path.join(fresh_dir, "h"), counts_format="sequence")
     assert read_parts(os.path.join(fresh_dir, "h", "out2")) == ["4\td", "3\tb", "2\tc", "1\tB", "1\ta"]
+
+
+def test_line_reader_and_cell_writer(spark, fresh_dir):
+    from tallymat.sources.sinks import write_matrix_cells
+    from tallymat.sources.text import read_lines
+
+    write(os.path.join(fresh_dir, "in"), "f", "a b\r\n\nc\rd e f")
+    assert [r.line for r in read_lines(spark, os.path.join(fresh_dir, "in")).collect()] == ["a b", "", "c", "d e f"]
+    cells = spark.createDataFrame([("0", 0, 1, 3.0), ("1", 2, 0, 1e7)], "tag string, i long, j long, v double")
+    write_matrix_cells(cells, os.path.join(fresh_dir, "plain"))
+    write_matrix_cells(cells, os.path.join(fresh_dir, "tagged"), tagged=True)
+    assert sorted(read_parts(os.path.join(fresh_dir, "plain"))) == ["0,1,3.0", "2,0,1.0E7"]
+    assert sorted(read_parts(os.path.join(fresh_dir, "tagged"))) == ["0,0,1,3", "1,2,0,10000000"]
