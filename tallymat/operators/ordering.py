@@ -61,6 +61,8 @@ def with_position(
     )
     w = Window.partitionBy(*grp).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    # Stored once: the size check and the join below then read this small table, not the sorted rows.
+    offsets = offsets.checkpoint(eager=True)
 
     small = offsets.count() <= BROADCAST_OFFSET_ROWS
     joined = sorted_rows.join(F.broadcast(offsets) if small else offsets, ["_part", *grp])
