@@ -364,6 +364,21 @@ def filled_product(
     )
 
 
+def matmul_filled(a: DataFrame, b: DataFrame, m: int, n: int, p: int, fill: float = 1.0) -> DataFrame:
+    """``A x B`` of one m x n by n x p pair over the full grid, an absent cell counting as ``fill``.
+
+    ``a``: ``i, k, v``; ``b``: ``k, j, v`` (one cell per coordinate).
+    Returns ``i, j, v``; see :func:`filled_product` for many problems at once.
+    """
+    spark = a.sparkSession
+    merged = a.select(F.lit(0).cast("long").alias("problem_id"), F.lit(A_TAG).alias("tag"), "i", F.col("k").alias("j"), "v")
+    merged = merged.unionByName(
+        b.select(F.lit(0).cast("long").alias("problem_id"), F.lit(B_TAG).alias("tag"), F.col("k").alias("i"), "j", "v")
+    )
+    shapes = spark.createDataFrame([(0, m, n, p)], "problem_id long, m long, n long, p long")
+    return filled_product(merged, shapes, fill).select("i", "j", "v")
+
+
 def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Product on each problem's K x L tile grid: every cell of every tile that
     received input, cropped to m x p, with absent cells as 0.

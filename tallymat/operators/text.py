@@ -155,3 +155,13 @@ def sort_by_offset(offset_counts: DataFrame, as_text: bool = True) -> DataFrame:
 
     key = order_key_text("byte_offset") if as_text else F.col("byte_offset")
     return with_position(offset_counts, [key]).select("byte_offset", "n_tokens", "pos")
+
+
+def count_tokens(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``n_tokens``: the number of tokens of ``text_col`` (0 for null); the tokens are not kept."""
+    return df.withColumn("n_tokens", token_count(text_col))
+
+
+def lines_with_offsets(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, line_no, byte_offset, line`` for every line of every text of a table."""
+    return file_lines(df, id_col, text_col)

@@ -21,9 +21,9 @@ from tallymat.operators.matrix import (
 )
 from tallymat.operators.ordering import order_key_text, with_position
 from tallymat.operators.text import line_token_counts, tokens_by_offset, word_count
-from tallymat.sources.cells import classify_cell_lines, read_matrix_cells
+from tallymat.sources.cells import read_matrix_cells
 from tallymat.sources.counts import read_counts, write_counts
-from tallymat.sources.generator import generate_matrices
+from tallymat.sources.generator import generate_matrix_pair
 from tallymat.sources.sinks import cell_line, tagged_cell_line, write_key_value_text, write_lines
 from tallymat.sources.text import read_line_offsets_split, read_lines, read_lines_with_offsets
 
@@ -79,11 +79,7 @@ def tokens_by_line_offset_files(spark: SparkSession, src: str, out: str, split_f
 
 def _file_operands(spark: SparkSession, src: str, m: int, n: int, p: int, k: int = 1, l_: int = 1):
     problems = spark.createDataFrame([(0, m, n, p, k, l_, None)], SCHEMA)
-    classified = classify_cell_lines(read_matrix_cells(spark, src, 0), problems)
-    bad = classified.where(F.col("status") == "bad").select("line", "reason").limit(1).collect()
-    if bad:
-        raise ValueError(f"bad operand line {bad[0].line!r}: {bad[0].reason}")
-    good = classified.where(F.col("status") == "good").select("problem_id", "tag", "i", "j", "v")
+    good = read_matrix_cells(spark, src, m, n, p).select(F.lit(0).cast("long").alias("problem_id"), "tag", "i", "j", "v")
     return merge_duplicate_cells(good).select("problem_id", "tag", "i", "j", "v"), problem_shapes(problems)
 
 
@@ -105,6 +101,6 @@ def matrix_multiply_tiled_files(spark: SparkSession, src: str, out: str, m: int,
 
 def generate_operand_files(spark: SparkSession, out: str, m: int, n: int, p: int, seed: int = 0) -> DataFrame:
     """Seeded dense A (m x n) and B (n x p) written as ``tag,row,col,value`` lines."""
-    cells = generate_matrices(spark.createDataFrame([(0, m, n, p, None, None, seed)], SCHEMA))
+    cells = generate_matrix_pair(spark, m, n, p, seed)
     write_lines(cells, out, tagged_cell_line())
     return cells

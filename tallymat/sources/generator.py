@@ -10,7 +10,7 @@ many tasks and no array larger than one dimension is built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymat.operators.matrix import A_TAG, B_TAG
@@ -52,3 +52,11 @@ def generate_matrices(problems: DataFrame, modulus: int = 16, partitions: int |
         "problem_id", "tag", "i", "j",
         cell_value(F.col("seed"), F.col("tag"), F.col("i"), F.col("j"), modulus).alias("v"),
     )
+
+
+def generate_matrix_pair(
+    spark: SparkSession, m: int, n: int, p: int, seed: int = 0, modulus: int = 16
+) -> DataFrame:
+    """Seeded dense A (m x n, tag '0') and B (n x p, tag '1') as ``tag, i, j, v``."""
+    problems = spark.createDataFrame([(0, m, n, p, seed)], "problem_id long, m long, n long, p long, seed long")
+    return generate_matrices(problems, modulus).select("tag", "i", "j", "v")

@@ -108,3 +108,28 @@ def test_line_reader_and_cell_writer(spark, fresh_dir):
     write_matrix_cells(cells, os.path.join(fresh_dir, "tagged"), tagged=True)
     assert sorted(read_parts(os.path.join(fresh_dir, "plain"))) == ["0,1,3.0", "2,0,1.0E7"]
     assert sorted(read_parts(os.path.join(fresh_dir, "tagged"))) == ["0,0,1,3", "1,2,0,10000000"]
+
+
+def test_inventory_entry_points(spark, fresh_dir):
+    import pytest
+
+    from tallymat.operators.matrix import matmul_filled
+    from tallymat.operators.text import count_tokens, lines_with_offsets
+    from tallymat.sources.cells import read_matrix_cells
+    from tallymat.sources.generator import generate_matrix_pair
+
+    df = spark.createDataFrame([(1, "é b\r\n\nc\rd e f")], "id long, t string")
+    assert [r.n_tokens for r in count_tokens(df, "t").collect()] == [6]
+    assert [r.byte_offset for r in lines_with_offsets(df, "id", "t").orderBy("line_no").collect()] == [0, 6, 7, 9]
+    src = os.path.join(fresh_dir, "cells")
+    write(src, "mat", "0,0,0,1\n0,0,1,2\n1,0,0,3\n1,1,0,4\n2,0,0,9\n\n")
+    cells = read_matrix_cells(spark, src, 1, 2, 1)
+    assert sorted(tuple(r) for r in cells.collect()) == [("0", 0, 0, 1.0), ("0", 0, 1, 2.0), ("1", 0, 0, 3.0), ("1", 1, 0, 4.0)]
+    write(os.path.join(fresh_dir, "bad"), "mat", "0,0,5,1\n")
+    with pytest.raises(ValueError):
+        read_matrix_cells(spark, os.path.join(fresh_dir, "bad"), 1, 2, 1)
+    a = cells.where("tag = '0'").select("i", cells.j.alias("k"), "v")
+    b = cells.where("tag = '1'").select(cells.i.alias("k"), "j", "v")
+    assert [r.v for r in matmul_filled(a.where("k = 0"), b, 1, 2, 1).collect()] == [1 * 3 + 1 * 4]
+    pair = {(r.tag, r.i, r.j): r.v for r in generate_matrix_pair(spark, 2, 2, 2, 0).collect()}
+    assert [pair[("0", 0, 0)], pair[("0", 0, 1)], pair[("1", 1, 0)]] == [8.0, 14.0, 9.0]
