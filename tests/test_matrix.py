@@ -300,3 +300,18 @@ def test_filled_product_without_broadcast_matches(spark, monkeypatch):
     c = grid(filled_product(merged, shapes).collect())
     assert len(c) == 9 and [c[(0, j)] for j in range(3)] == [22, 30, 39]
     assert [c[(1, j)] for j in range(3)] == [53, 74, 109]
+
+
+def test_salting_splits_a_hot_problem_without_changing_the_product(spark):
+    from tallymat.operators.matrix import hot_problem_salts
+
+    rng = np.random.default_rng(21)
+    a = rng.integers(0, 9, (40, 6)).astype(float)
+    b = rng.integers(0, 9, (6, 5)).astype(float)
+    merged = merge_duplicate_cells(spark.createDataFrame(cells_of(a.tolist(), b.tolist()), CELLS))
+    left, right = left_operand(merged), right_operand(merged)
+    salts = hot_problem_salts(left, cells_per_salt=25)
+    assert salts.collect()[0].n_salt == 10  # 240 A cells, 25 per salt
+    salted = grid(matmul(left, right, salts).collect())
+    plain = grid(matmul(left, right).collect())
+    assert salted == plain and len(plain) == 40 * 5
