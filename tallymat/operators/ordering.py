@@ -41,10 +41,11 @@ def with_position(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + [_as_col(c) for c in order]
+    # Without an explicit count, adaptive execution sizes the range partitions from the data.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     sorted_rows = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_seq", F.monotonically_increasing_id())
     )
