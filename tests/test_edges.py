@@ -53,3 +53,20 @@ def test_matrix_jobs_with_failed_and_empty_problems(spark, fresh_dir):
     report = {r.problem_id: (r.valid, r.n_null_value, r.n_out_of_range, r.n_foreign_tag)
               for r in matrix_jobs.operand_validation_report(spark, fresh_dir).collect()}
     assert report == {1: (False, 1, 0, 0), 2: (False, 0, 1, 0), 3: (True, 0, 0, 1)}
+
+
+def test_streamed_product_reports_failed_problems(spark, fresh_dir):
+    from tallymat.streaming.products import stream_operand_product
+
+    problems = [(1, "a", 2, 2, 2, None, None, None, "table", TS), (2, "b", 2, 2, 2, None, None, None, "table", TS)]
+    # Problem 1 gets a null value in a later load; problem 2 is valid.
+    later = dt.datetime(2026, 3, 3, 12, 0, 0)
+    cells = [(1, "0", 0, 0, 2.0, TS), (1, "1", 0, 0, 3.0, TS), (1, "0", 1, 1, None, later),
+             (2, "0", 0, 0, 2.0, TS), (2, "1", 0, 1, 5.0, later)]
+    data = os.path.join(fresh_dir, "data")
+    write_tables(spark, data, [(1, "d", "p", "x", TS)], problems, cells)
+    out = os.path.join(fresh_dir, "out")
+    product = {(r.problem_id, r.i, r.j): r.v for r in stream_operand_product(spark, data, out_dir=out).collect()}
+    assert product == {(2, 0, 1): 10.0}
+    failures = {r.problem_id: r.reason for r in spark.read.parquet(os.path.join(out, "failures")).collect()}
+    assert failures == {1: "null value"}
