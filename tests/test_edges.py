@@ -70,3 +70,16 @@ def test_streamed_product_reports_failed_problems(spark, fresh_dir):
     assert product == {(2, 0, 1): 10.0}
     failures = {r.problem_id: r.reason for r in spark.read.parquet(os.path.join(out, "failures")).collect()}
     assert failures == {1: "null value"}
+
+
+def test_streams_over_a_feed_without_tokens(spark, fresh_dir):
+    from tallymat.streaming import jobs
+
+    # Made-up feed: one message with a null line, one with an empty line.
+    rows = [("h", "p", 1, TS, TS, None), ("h", "p", 2, TS, TS + dt.timedelta(minutes=1), "")]
+    spark.createDataFrame(rows, "host string, path string, seq long, event_time timestamp, arrival_time timestamp, "
+                          "line string").write.parquet(os.path.join(fresh_dir, "line_stream.parquet"))
+    assert jobs.stream_word_count(spark, fresh_dir).count() == 0
+    assert jobs.stream_top_words_per_hour(spark, fresh_dir).count() == 0
+    assert [(r.n_messages, r.n_tokens) for r in jobs.stream_tokens_per_host(spark, fresh_dir).collect()] == [(2, 0)]
+    assert [r.n_distinct_est for r in jobs.approx_distinct_words_stream(spark, fresh_dir).collect()] == [0.0]
