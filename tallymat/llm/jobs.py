@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymat.llm import bpe, exact_dedup, packing, sharding
+from tallymat.llm import bpe, exact_dedup, language_id, packing, sharding, vector_search
 from tallymat.session import read_table
 
 
@@ -35,3 +35,17 @@ def exact_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt to eight shards, and to the same eight with one more."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    known = language_id.learn_languages(docs, ~held_out)
+    found = language_id.identify_languages(docs.withColumn("held_out", held_out), known)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all embeddings for each whose vec_id is divisible by 20."""
+    return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
