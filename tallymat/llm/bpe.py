@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -103,14 +104,16 @@ class BytePairCodec:
                     heappush(queue, found * n + left)
         return [i for i in ids if i >= 0]
 
-    def _learn(self, word: str) -> None:
-        """Remember the ids of a word not seen before, and of the pieces it is made of."""
-        known, pieces = self._known, PIECES.findall(word)
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = array("I", self.merge(piece.encode())).tobytes()
-        if len(pieces) != 1:
-            known[word] = b"".join([known[piece] for piece in pieces])
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words not seen before, and of the pieces they are made of."""
+        known = self._known
+        for word in words:
+            pieces = PIECES.findall(word)
+            for piece in pieces:
+                if piece not in known:
+                    known[piece] = array("I", self.merge(piece.encode())).tobytes()
+            if len(pieces) != 1:
+                known[word] = b"".join([known[piece] for piece in pieces])
 
     def _encode_plain(self, text: str) -> bytes:
         # Each space before a sign begins a piece, unless white space on both sides makes it part of a run.
@@ -122,8 +125,7 @@ class BytePairCodec:
             if len(self._known) > CACHE_WORDS:
                 self._known.clear()
                 missing = set(words)
-            for word in missing:
-                self._learn(word)
+            self._learn(list(missing))
         return b"".join(map(self._known.__getitem__, words))
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -144,10 +146,25 @@ class BytePairCodec:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+class LibraryCodec(BytePairCodec):
+    """The same ids with new words encoded by the tokenizers library, for jobs that only need the ids."""
+
+    def __init__(self, content: str):
+        super().__init__(content)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self._library = Tokenizer.from_str(content)
+        self._library.no_truncation()
+        self._library.no_padding()
+
+    def _learn(self, words: list[str]) -> None:
+        found = self._library.encode_batch_fast(words, add_special_tokens=False)
+        self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
+
+
 @lru_cache(maxsize=2)
-def codec_for(content: str) -> BytePairCodec:
+def codec_for(content: str, kind: type[BytePairCodec] = BytePairCodec) -> BytePairCodec:
     """One codec per Python worker, so its remembered words last over batches."""
-    return BytePairCodec(content)
+    return kind(content)
 
 
 def _encoder(content) -> Callable[[Column], Column]:

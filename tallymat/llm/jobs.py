@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymat.llm import bpe, exact_dedup, language_id, packing, sharding, vector_search
+from tallymat.llm import bpe, exact_dedup, language_id, near_dedup, packing, sharding, vector_search
 from tallymat.session import read_table
 
 
@@ -49,3 +49,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches among all embeddings for each whose vec_id is divisible by 20."""
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by pairs of words: links join texts that share 80 percent of them."""
+    return near_dedup.near_groups(read_table(spark, data_dir, "documents"), words=2, percent=80)

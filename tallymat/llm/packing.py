@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymat.llm.bpe import codec_for
+from tallymat.llm.bpe import LibraryCodec, codec_for
 from tallymat.llm.store import stored
 
 CAPACITY = 1024
@@ -101,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches):
-        codec, task = codec_for(shared.value), TaskContext.get().partitionId()
+        codec, task = codec_for(shared.value, LibraryCodec), TaskContext.get().partitionId()
         ranks = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
