@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymat.llm import bpe, exact_dedup, language_id, near_dedup, packing, sharding, vector_search
+from tallymat.llm import bpe, exact_dedup, language_id, near_dedup, packing, passage_dedup, sharding, vector_search
 from tallymat.session import read_table
 
 
@@ -54,3 +54,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by pairs of words: links join texts that share 80 percent of them."""
     return near_dedup.near_groups(read_table(spark, data_dir, "documents"), words=2, percent=80)
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a passage of one document repeats in another, and the place that stays."""
+    return passage_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
