@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymat.llm import bpe, exact_dedup, language_id, near_dedup, packing, passage_dedup, sharding, vector_search
+from tallymat.llm import bpe, class_lm, exact_dedup, language_id, near_dedup, packing, page_text, passage_dedup, sharding, vector_search
 from tallymat.session import read_table
 
 
@@ -59,3 +59,16 @@ def near_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a passage of one document repeats in another, and the place that stays."""
     return passage_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = page_text.extract_text(pages, page_text.learn_labeller(pages))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def score_document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is under a model of word classes; a fifth is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return class_lm.score_texts(read_table(spark, data_dir, "documents"), held_out)
