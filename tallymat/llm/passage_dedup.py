@@ -44,9 +44,8 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return starts, ends, np.empty(0, np.uint64)
-    at = np.arange(len(signs)) - np.repeat(starts, np.diff(np.append(starts, len(signs)))) if starts[0] == 0 else None
-    if at is None:
-        at = np.arange(len(signs)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(signs)]])))
+    at = np.arange(len(signs))
+    at[starts[0] :] -= np.repeat(starts, np.diff(starts, append=len(signs)))
     # Words longer than the table of powers reuse it with a factor for each round.
     weight = _POWERS[at & 63] + (at >> 6).astype(np.uint64) * _ODD
     summed = np.add.reduceat(np.where(inside[1:-1], signs.astype(np.uint64) + np.uint64(1), np.uint64(0)) * weight, starts)
@@ -93,16 +92,18 @@ def document_paragraphs(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(cut, "doc_id long, start int, end int, digest long, first long, second long")
 
 
-def _similar(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _similar(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between digests of paragraphs that differ, but share enough shingles."""
-    keys = found.select("doc_id", "digest", F.explode(F.array("first", "second")).alias("key"))
+    keys = classes.select("digest", "least", "most", F.explode(F.array("first", "second")).alias("key"))
     # Paragraphs of one document may overlap, and so look alike; only buckets of several documents count.
     centres = keys.groupBy("key").agg(
-        F.min("digest").alias("centre"), F.max("digest").alias("most"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
-    ).filter("centre < most and a < b")
+        F.min("digest").alias("centre"), F.max("digest").alias("last"), F.min("least").alias("a"), F.max("most").alias("b")
+    ).filter("centre < last and a < b")
     pairs = stored(keys.join(centres.select("key", "centre"), "key").filter("digest != centre").select("digest", "centre").distinct(), "alike")
     wanted = pairs.select(F.explode(F.array("digest", "centre")).alias("digest")).distinct()
-    places = found.join(wanted, "digest").groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("at")).select("digest", "at.*")
+    places = classes.join(wanted, "digest", "left_semi").select(
+        "digest", F.col("least").alias("doc_id"), F.shiftright("place", 32).cast("int").alias("start"), F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("end")
+    )
     part = F.expr("decode(substring(encode(text, 'UTF-8'), start + 1, end - start), 'UTF-8')")
 
     @F.arrow_udf("array<long>")
@@ -122,22 +123,30 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Where paragraphs of ``docs`` (doc_id, text) repeat.
 
     Returns one row for each paragraph that another document repeats: doc_id, start, end (bytes of the UTF-8 text),
-    keep_doc_id and keep_start (the first place of its component by doc_id and start), removed (false in that document).
+    keep_doc_id (smallest doc_id of its component), removed (false in that document).
     Texts without a repeated paragraph have no row, nor have null texts, texts of fewer than 21 words and rows
     without doc_id.  Rows that repeat a doc_id with the same text count as one document.
     """
     found = stored(document_paragraphs(docs), "paragraphs")
-    groups = stored(connected_components(_similar(found, docs, percent)), "paragraph-groups")
-    classes = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("keep"), F.max(F.struct("doc_id", "start")).alias("last"))
-    linked = classes.join(groups.withColumnRenamed("node", "digest"), "digest")
-    whole = linked.groupBy("component").agg(F.min("keep").alias("_keep"), F.max("last").alias("_last")).filter("_keep.doc_id < _last.doc_id")
-    near = linked.join(whole, "component").select("digest", F.col("_keep").alias("keep"))
-    same = classes.filter("keep.doc_id < last.doc_id").select("digest", "keep").join(groups.select(F.col("node").alias("digest")), "digest", "left_anti")
-    repeated = near.union(same)
-    return found.join(repeated, "digest").select(
-        "doc_id", "start", "end", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.start").alias("keep_start"),
-        (F.col("doc_id") != F.col("keep.doc_id")).alias("removed"),
-    ).distinct()
+    # Copies of a paragraph are one class from here on, however many there are.
+    place = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    classes = stored(
+        found.groupBy("digest").agg(
+            F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.min_by(place, "doc_id").alias("place"),
+            F.min("first").alias("first"), F.min("second").alias("second"),
+        ),
+        "paragraph-classes",
+    )
+    groups = stored(connected_components(_similar(classes, docs, percent)).withColumnRenamed("node", "digest"), "paragraph-groups")
+    linked = classes.select("digest", "least", "most").join(groups, "digest")
+    whole = linked.groupBy("component").agg(F.min("least").alias("keep_doc_id"), F.max("most").alias("last")).filter("keep_doc_id < last")
+    near = groups.join(whole, "component").select("digest", "keep_doc_id")
+    same = classes.filter("least < most").select("digest", F.col("least").alias("keep_doc_id")).join(groups, "digest", "left_anti")
+    return (
+        found.select("doc_id", "start", "end", "digest")
+        .join(near.union(same), "digest")
+        .select("doc_id", "start", "end", "keep_doc_id", (F.col("doc_id") != F.col("keep_doc_id")).alias("removed"))
+    )
 
 
 def remove_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -146,7 +155,7 @@ def remove_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     Removed paragraphs less than ``WINDOW - LENGTH`` words apart belong to one passage and go with what is between.
     Texts that lose nothing stay as they are; a text that loses everything becomes empty.
     """
-    spans = repeated_passages(docs, percent).filter("removed").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    spans = repeated_passages(docs, percent).filter("removed").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
