@@ -34,7 +34,7 @@ PIECES = regex.compile(
 # A space between white space (or before the end) belongs to a longer run, so such texts aren't cut at spaces.
 _SPACE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 # Words whose ids each Python worker remembers.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
 
 
 def tokenizer_json(path: str | None = None) -> str:

@@ -27,7 +27,7 @@ USUAL = 0.35
 SLOTS = 1 << 20
 PROBES = 3
 # Texts are looked at together until they have this many characters.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 
 
 class LanguageFilter(NamedTuple):

@@ -26,6 +26,8 @@ from tallymat.llm.store import stored
 WINDOW = 30
 LENGTH = 21
 SHINGLE = 5
+# Texts whose paragraphs a task holds at once.
+TEXTS = 500
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(64, 0xD6E8FEB86659FD93, np.uint64))
@@ -78,7 +80,7 @@ def document_paragraphs(docs: DataFrame) -> DataFrame:
     """All paragraphs of ``docs`` (doc_id, text): doc_id, start, end, digest and MinHash values first, second."""
 
     def cut(batches):
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
             found = [paragraphs(t.as_py() or "") for t in batch.column(1)]
             ids = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             if len(ids):
