@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallymat.llm.store import small_batches
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The byte-level split pattern of the vocabulary: contractions, letters, numbers, other signs, white space.
@@ -193,11 +195,13 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
 
     ``tokenizer`` is the content of a tokenizer file, see ``tokenizer_json``.
     """
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
     return df.withColumn(ids, _encoder(shared)(F.col(text)))
 
 
 def decode_ids(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add (or replace) column ``text``: the text that column ``ids`` stands for; null ids give ''."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
     return df.withColumn(text, _decoder(shared)(F.col(ids)))

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymat.llm.store import small_batches
+
 N = 3
 UNKNOWN = "und"
 # Labelled texts of each language that the filter is learned from, at most.
@@ -102,6 +104,7 @@ def learn_languages(docs: DataFrame, usable: Column | None = None, sample_texts:
 
     ``usable`` says which rows may be learned from.  Rows without text or lang are passed over.
     """
+    small_batches(docs.sparkSession)
     rows = docs.filter("text is not null and lang is not null and doc_id is not null")
     rows = rows.filter(usable) if usable is not None else rows
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -139,6 +142,7 @@ def identify_languages(docs: DataFrame, known: LanguageFilter) -> DataFrame:
 
     Texts that are null or have no letter get 'und' and 0; ties go to the language first by name.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     @F.arrow_udf("struct<lang: string, score: double>")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymat.llm.components import connected_components
-from tallymat.llm.store import stored
+from tallymat.llm.store import small_batches, stored
 
 BANDS = 40
 ROWS = 5
@@ -112,6 +112,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets are one class and equal doc_ids one document.  Rows without doc_id join the group of an equal set; with
     none, they keep a null component_id and are kept.
     """
+    small_batches(docs.sparkSession)
     signed = stored(signatures(docs, words), "signatures")
     classes = signed.filter("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("node"))
     classes = stored(classes, "set-classes")

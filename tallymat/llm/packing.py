@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymat.llm.bpe import LibraryCodec, codec_for
-from tallymat.llm.store import stored
+from tallymat.llm.store import small_batches, stored
 
 CAPACITY = 1024
 END_ID = 2
@@ -98,6 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     ``start`` counts the document's ids before the piece; ``ids_crc32`` covers its little-endian
     unsigned 32-bit ids.  ``_task`` and ``_rank`` number the pieces of each length in each task.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymat.llm.block_labeller import label, train
+from tallymat.llm.store import small_batches
 
 # Pages whose text the labeller's training pages are composed from, and how many are composed.
 SAMPLE_PAGES = 200
@@ -155,6 +156,7 @@ def training_pages(texts: list[str], pages: int = TRAINING_PAGES) -> tuple[list[
 
 def learn_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, np.ndarray]:
     """Weights trained on pages composed from the text of up to ``sample_pages`` rows of ``pages`` (page_id, html)."""
+    small_batches(pages.sparkSession)
 
     @F.arrow_udf("array<string>")
     def texts(found: pa.Array) -> pa.Array:
@@ -171,6 +173,7 @@ def extract_text(pages: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
 
     Null and empty pages, and pages without main text, get an empty text.
     """
+    small_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("string")

@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 
 from tallymat.llm.components import connected_components
 from tallymat.llm.near_dedup import shingles
-from tallymat.llm.store import stored
+from tallymat.llm.store import small_batches, stored
 
 WINDOW = 30
 LENGTH = 21
 SHINGLE = 5
-# Texts whose paragraphs a task holds at once.
-TEXTS = 500
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(64, 0xD6E8FEB86659FD93, np.uint64))
@@ -80,7 +78,7 @@ def document_paragraphs(docs: DataFrame) -> DataFrame:
     """All paragraphs of ``docs`` (doc_id, text): doc_id, start, end, digest and MinHash values first, second."""
 
     def cut(batches):
-        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
+        for batch in batches:
             found = [paragraphs(t.as_py() or "") for t in batch.column(1)]
             ids = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             if len(ids):
@@ -129,6 +127,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     Texts without a repeated paragraph have no row, nor have null texts, texts of fewer than 21 words and rows
     without doc_id.  Rows that repeat a doc_id with the same text count as one document.
     """
+    small_batches(docs.sparkSession)
     found = stored(document_paragraphs(docs), "paragraphs")
     # Copies of a paragraph are one class from here on, however many there are.
     place = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")

@@ -1,10 +1,10 @@
-"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
+"""How text jobs hold data: intermediate tables in the shared folder, small batches in Python workers."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymat.session import checkpoint_root
 
@@ -17,3 +17,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/tallymat/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers 500 at a time unless the session sets another number than Spark's 10,000.
+
+    Texts, pages and their shingle sets are long, and both sides of the transfer hold a batch whole.
+    """
+    if spark.conf.get(BATCH_ROWS, "10000") == "10000":
+        spark.conf.set(BATCH_ROWS, "500")
