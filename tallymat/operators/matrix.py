@@ -188,14 +188,14 @@ def right_operand(merged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 
-def hot_problem_salts(a: DataFrame, cells_per_salt: int = 2_000_000, max_salts: int = 256) -> DataFrame:
+def hot_problem_salts(a: DataFrame, cells_per_salt: int = 2_000_000) -> DataFrame:
     """Salt count per problem: one salt per ``cells_per_salt`` cells of A.
 
     One row per problem, so the table is small and bounded by the problem count.
     """
     return a.groupBy("problem_id").agg(F.count(F.lit(1)).alias("_na")).select(
         "problem_id",
-        F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("_na") / cells_per_salt)))
+        F.greatest(F.lit(1), F.ceil(F.col("_na") / cells_per_salt))
         .cast("int")
         .alias("n_salt"),
     )
@@ -445,6 +445,8 @@ DENSE_SPEEDUP = 100
 PANEL_VALUES = 4_000_000
 # Below this many dense-equivalent terms (10^7 join terms) a join is as quick as tiles with Python start-up.
 TILE_MIN_TERMS = 1_000_000_000
+# Reported for shapes whose dense terms don't fit 64 bits.
+MOST_TERMS = (1 << 63) - 1
 
 
 def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -475,14 +477,14 @@ def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) ->
             F.coalesce("n_cells_a", F.lit(0)).cast("long").alias("n_cells_a"),
             F.coalesce("n_cells_b", F.lit(0)).cast("long").alias("n_cells_b"),
             F.coalesce("join_terms", F.lit(0)).cast("long").alias("join_terms"),
-            (F.col("m") * F.col("n") * F.col("p")).alias("dense_terms"),
-            F.greatest(F.lit(1), F.ceil(F.col("m") * F.col("n") / PANEL_VALUES)).cast("long").alias("row_bands"),
-            F.greatest(F.lit(1), F.ceil(F.col("n") * F.col("p") / PANEL_VALUES)).cast("long").alias("col_bands"),
+            # Declared shapes may be so large that the product of the three passes 64 bits.
+            F.coalesce(F.try_multiply(F.try_multiply("m", "n"), F.col("p")), F.lit(MOST_TERMS)).alias("dense_terms"),
+            F.greatest(F.lit(1), F.ceil(F.col("m").cast("double") * F.col("n") / PANEL_VALUES)).cast("long").alias("row_bands"),
+            F.greatest(F.lit(1), F.ceil(F.col("n").cast("double") * F.col("p") / PANEL_VALUES)).cast("long").alias("col_bands"),
         )
     )
-    dense = (F.col("join_terms") * DENSE_SPEEDUP > F.col("dense_terms")) & (
-        F.col("join_terms") * DENSE_SPEEDUP >= TILE_MIN_TERMS
-    )
+    equivalent = F.col("join_terms").cast("double") * DENSE_SPEEDUP
+    dense = (equivalent > F.col("dense_terms")) & (equivalent >= TILE_MIN_TERMS)
     method = F.when(dense, "tiles").otherwise("join")
     return out.select(
         "problem_id", "n_cells_a", "n_cells_b", "join_terms", "dense_terms", method.alias("method"), "row_bands", "col_bands"

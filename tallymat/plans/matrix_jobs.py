@@ -535,7 +535,7 @@ def generate_and_multiply(spark: SparkSession, data_dir: str, out_dir: str | Non
     b = cells.where(F.col("tag") == B_TAG).select("problem_id", F.col("i").alias("k"), "j", "v")
     # Dense operands: every output cell has a pair, so a join gives the same cells.  Small
     # problems take the join; large ones the tile kernel.
-    dense_terms = F.col("m") * F.col("n") * F.col("p")
+    dense_terms = F.col("m").cast("double") * F.col("n") * F.col("p")
     large = per_problem(problems.where(dense_terms >= TILE_MIN_TERMS).select("problem_id"), problems)
     joined = matmul(a.join(large, "problem_id", "left_anti"), b.join(large, "problem_id", "left_anti"))
     a = a.join(large, "problem_id", "left_semi")

@@ -12,19 +12,26 @@ folds the merged batches into one base partition to keep reads cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymat.operators.text import distinct_files, words
 from tallymat.session import read_table, work_dir
 
 BASE = "base"
+# Tasks that share the words of one directory and day.
+WORD_PARTS = 16
+
+
+def utc_day(at: str) -> Column:
+    """The UTC day of a timestamp in any session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(at)) / 86_400).cast("int"))
 
 
 def batch_counts(files: DataFrame) -> DataFrame:
     """``day, job_dir, word, cnt, last_seen`` of a set of files (any number of days)."""
     dated = distinct_files(files).select(
-        F.date_format(F.col("modified_at"), "yyyy-MM-dd").alias("day"), "job_dir", "body", "modified_at"
+        utc_day("modified_at").cast("string").alias("day"), "job_dir", "body", "modified_at"
     )
     return (
         words(dated, "body", ["day", "job_dir", "modified_at"])
@@ -42,7 +49,7 @@ def merge_batches(files: DataFrame, table: str) -> None:
     """
     (
         batch_counts(files)
-        .repartition("day", "job_dir")
+        .repartition("day", "job_dir", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -71,9 +78,10 @@ def directory_word_count_upsert(spark: SparkSession, data_dir: str, out_dir: str
     """
     table = out_dir or work_dir(spark, "directory_word_count_upsert")
     files = read_table(spark, data_dir, "text_files").select("file_id", "job_dir", "body", "modified_at")
-    day = F.date_format(F.col("modified_at"), "yyyy-MM-dd")
-    middle = files.agg(F.percentile_approx(F.to_date("modified_at"), 0.5).alias("d")).first().d
-    merge_batches(files.where(day < F.lit(middle.isoformat())), table)
+    middle = files.agg(F.percentile_approx(utc_day("modified_at"), 0.5).alias("d")).first().d
+    if middle is None:  # no files: nothing to merge
+        return batch_counts(files).select("job_dir", "word", "cnt", "last_seen")
+    merge_batches(files.where(utc_day("modified_at") < F.lit(middle)), table)
     merge_batches(files, table)
     return read_merged(spark, table)
 

@@ -83,3 +83,34 @@ def test_streams_over_a_feed_without_tokens(spark, fresh_dir):
     assert jobs.stream_top_words_per_hour(spark, fresh_dir).count() == 0
     assert [(r.n_messages, r.n_tokens) for r in jobs.stream_tokens_per_host(spark, fresh_dir).collect()] == [(2, 0)]
     assert [r.n_distinct_est for r in jobs.approx_distinct_words_stream(spark, fresh_dir).collect()] == [0.0]
+
+
+def test_advice_for_a_shape_beyond_64_bits(spark):
+    from tallymat.operators.matrix import method_advice
+
+    cells = spark.createDataFrame([(1, "0", 0, 0, 2.0), (1, "1", 0, 0, 3.0)], "problem_id long, tag string, i long, j long, v double")
+    shapes = spark.createDataFrame([(1, 3_000_000, 3_000_000, 3_000_000)], "problem_id long, m long, n long, p long")
+    row = method_advice(cells, shapes.select("problem_id"), shapes).first()
+    assert row["method"] == "join" and row["join_terms"] == 1 and row["dense_terms"] == 2**63 - 1
+
+
+def test_upsert_of_an_empty_table(spark, fresh_dir):
+    from tallymat.plans.upsert_jobs import directory_word_count_upsert
+
+    schema = "file_id long, job_dir string, path string, body string, modified_at timestamp"
+    spark.createDataFrame([], schema).write.parquet(f"{fresh_dir}/text_files.parquet")
+    assert directory_word_count_upsert(spark, fresh_dir).count() == 0
+
+
+def test_hours_are_utc_in_any_time_zone(spark):
+    import datetime
+
+    from tallymat.streaming.jobs import hourly_word_deltas
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        times = [datetime.datetime(2026, 3, 2, 5, m, tzinfo=datetime.timezone.utc) for m in (10, 50)]
+        msgs = spark.createDataFrame([(t, "a") for t in times], "event_time timestamp, line string")
+        assert [r["cnt"] for r in hourly_word_deltas(msgs).collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -25,9 +25,9 @@ def read_parts(folder):
 
 def test_word_count_jobs(spark, fresh_dir):
     src = os.path.join(fresh_dir, "in")
-    write(src, "input", "Hello World Bye World\nHello Hadoop Bye Hadoop\n")
+    write(src, "input", "red fox Red hen\nred owl fox red\n")
     file_jobs.word_count_sorted_by_word(spark, src, os.path.join(fresh_dir, "a"))
-    assert read_parts(os.path.join(fresh_dir, "a")) == ["Bye\t2", "Hadoop\t2", "Hello\t2", "World\t2"]
+    assert read_parts(os.path.join(fresh_dir, "a")) == ["Red\t1", "fox\t2", "hen\t1", "owl\t1", "red\t3"]
     write(os.path.join(fresh_dir, "in2"), "input", "d d d d b b b c c a B")
     file_jobs.word_histogram_sorted_by_frequency(spark, os.path.join(fresh_dir, "in2"), os.path.join(fresh_dir, "b"))
     assert read_parts(os.path.join(fresh_dir, "b", "out2")) == ["4\td", "3\tb", "2\tc", "1\tB", "1\ta"]
