@@ -35,8 +35,6 @@ PIECES = regex.compile(
 )
 # A space between white space (or before the end) belongs to a longer run, so such texts aren't cut at spaces.
 _SPACE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
-# Words whose ids each Python worker remembers.
-CACHE_WORDS = 300_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -58,6 +56,9 @@ class BytePairCodec:
     Special tokens written out in a text become their own ids, as in the tokenizers library.
     """
 
+    # Words whose ids a Python worker remembers.
+    cache_words = 600_000
+
     def __init__(self, content: str):
         model = json.loads(content)
         vocab = model["model"]["vocab"]
@@ -124,7 +125,7 @@ class BytePairCodec:
         else:
             words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else PIECES.findall(text)
         if missing := set(words).difference(self._known):
-            if len(self._known) > CACHE_WORDS:
+            if len(self._known) > self.cache_words:
                 self._known.clear()
                 missing = set(words)
             self._learn(list(missing))
@@ -151,6 +152,8 @@ class BytePairCodec:
 class LibraryCodec(BytePairCodec):
     """The same ids with new words encoded by the tokenizers library, for jobs that only need the ids."""
 
+    cache_words = 300_000
+
     def __init__(self, content: str):
         super().__init__(content)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
