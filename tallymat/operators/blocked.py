@@ -7,14 +7,12 @@ panels to one Arrow-batched Python function that fills two dense panels and
 multiplies them.  This is the right plan for dense operands: the shuffle
 carries ``m*n*L + n*p*K`` cells instead of the ``m*n*p`` products of a join.
 Memory per task is ``(rows + cols) * n + rows * cols`` values; choose the
-grid with :func:`grid_for_budget` so a tile fits.  Cells travel as arrays
+grid with :func:`~tallymat.operators.matrix.tile_bands` so a tile fits.  Cells travel as arrays
 per operand row or column, so the Python side receives few, wide rows.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,27 +21,13 @@ from pyspark.sql import functions as F
 TILE_SCHEMA = "problem_id long, i long, j long, v double"
 
 
-def grid_for_budget(m: int, n: int, p: int, budget_values: int = 8_000_000) -> tuple[int, int]:
-    """Smallest square-ish grid (K, L) whose tile panels hold at most ``budget_values``."""
-    k = l_ = 1
-    while True:
-        rows, cols = math.ceil(m / k), math.ceil(p / l_)
-        if (rows + cols) * max(n, 1) + rows * cols <= budget_values or (k >= m and l_ >= p):
-            return k, l_
-        if rows >= cols and k < m:
-            k += 1
-        elif l_ < p:
-            l_ += 1
-        else:
-            k += 1
-
-
 def _multiply_tile(key, vectors):
     """Dense product of one tile; ``key`` is (problem_id, row_tile, col_tile).
 
     ``vectors`` holds the tile's A rows (``side`` 0, ``x`` = row i) and B
     columns (``side`` 1, ``x`` = column j), each as arrays of inner indices
-    ``ks`` and values ``vs``.
+    ``ks`` and values ``vs``.  Like a join, it adds a term only where both cells are
+    present, so an infinite value meets no absent zero.
     """
     m, n, p = int(vectors["m"].iat[0]), int(vectors["n"].iat[0]), int(vectors["p"].iat[0])
     rb, cb = int(vectors["rb"].iat[0]), int(vectors["cb"].iat[0])
@@ -56,8 +40,8 @@ def _multiply_tile(key, vectors):
     float32 = bool(vectors["float32"].iat[0])
     panel_a = np.zeros((rows, n), dtype=np.float32 if float32 else np.float64)
     panel_b = np.zeros((n, cols), dtype=np.float32 if float32 else np.float64)
-    seen_a = np.zeros((rows, n), dtype=np.float32) if pairs_only else None
-    seen_b = np.zeros((n, cols), dtype=np.float32) if pairs_only else None
+    seen_a = np.zeros((rows, n), dtype=np.float32)
+    seen_b = np.zeros((n, cols), dtype=np.float32)
     for side, panel, seen, origin in ((0, panel_a, seen_a, r0), (1, panel_b, seen_b, c0)):
         part = vectors[vectors["side"].to_numpy() == side]
         if len(part) == 0:
@@ -68,13 +52,17 @@ def _multiply_tile(key, vectors):
         vs = np.concatenate(part["vs"].to_numpy()).astype(np.float64)
         cells = (at, ks) if side == 0 else (ks, at)
         panel[cells] = vs
-        if pairs_only:
-            seen[cells] = 1.0
-    if float32:
-        # Sum rounded 32-bit terms from 0 in ascending k; absent pairs add an exact 0.
-        tile = np.zeros((rows, cols), dtype=np.float32)
-        for k in range(n):
-            tile += np.multiply.outer(panel_a[:, k], panel_b[k, :])
+        seen[cells] = 1.0
+    finite = np.isfinite(panel_a).all() and np.isfinite(panel_b).all()
+    if float32 or not finite:
+        # Sum terms from 0 in ascending k, rounded to 32 bits for float32; absent pairs add an exact 0.
+        tile = np.zeros((rows, cols), dtype=panel_a.dtype)
+        with np.errstate(invalid="ignore", over="ignore"):
+            for k in range(n):
+                terms = np.multiply.outer(panel_a[:, k], panel_b[k, :])
+                if not finite:
+                    terms[np.multiply.outer(seen_a[:, k], seen_b[k, :]) == 0] = 0
+                tile += terms
         tile = tile.astype(np.float64)
     else:
         tile = panel_a @ panel_b
@@ -134,4 +122,7 @@ def matmul_blocked(
         "vs",
         *shape_cols,
     )
-    return ga.unionByName(gb).groupBy("problem_id", "rt", "ct").applyInPandas(_multiply_tile, TILE_SCHEMA)
+    # Operand rows are few but stand for much work, so adaptive execution must not merge their partitions.
+    partitions = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vectors = ga.unionByName(gb).repartition(partitions, "problem_id", "rt", "ct")
+    return vectors.groupBy("problem_id", "rt", "ct").applyInPandas(_multiply_tile, TILE_SCHEMA)

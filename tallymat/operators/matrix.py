@@ -11,8 +11,8 @@ Design notes for scale:
 * The product ``C = A x B`` is an equi-join on the inner index followed by a
   sum; the partial aggregate after the join runs before the shuffle, so the
   ``m*n*p`` products are never shuffled one by one.  A hot problem is split by
-  salting its A rows and replicating B to each salt (``salts``), and AQE's
-  skew-join handling splits any remaining heavy partition.
+  salting its A rows and replicating B to each salt, and AQE's skew-join
+  handling splits any remaining heavy partition.
 * Products over the full output grid (absent cells as 0 on a tile grid, or as
   a fill value) are generated row by row: the sparse product is grouped per
   output row and each row emits its own cells with higher-order functions,
@@ -23,6 +23,8 @@ Design notes for scale:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,19 +146,18 @@ def problem_status(cells: DataFrame, problems: DataFrame) -> DataFrame:
     """
     kept = known_tags(cells).join(per_problem(problem_shapes(problems), problems), "problem_id", "left")
     counts = kept.groupBy("problem_id").agg(
-        F.max(F.col("m").isNotNull().cast("int")).alias("has_row"),
         F.sum(F.col("v").isNull().cast("int")).alias("n_null"),
         F.sum((~F.coalesce(in_shape(), F.lit(False))).cast("int")).alias("n_out"),
     )
-    all_stored = cells.select("problem_id").distinct()
+    rows = per_problem(problems.select("problem_id", F.lit(True).alias("has_row")), problems)
+    all_stored = cells.select("problem_id").distinct().join(rows, "problem_id", "left")
     status = all_stored.join(counts, "problem_id", "left")
     reason = (
-        F.when(F.col("has_row").isNull(), F.lit(None))
-        .when(F.col("has_row") == 0, F.lit("no problems row"))
+        F.when(F.col("has_row").isNull(), F.lit("no problems row"))
         .when(F.col("n_null") > 0, F.lit("null value"))
         .when(F.col("n_out") > 0, F.lit("index outside declared shape"))
     )
-    # A problem whose cells all carry unknown tags has nothing to multiply but does not fail.
+    # A problem with a problems row whose cells all carry unknown tags has nothing to multiply but does not fail.
     return status.select(
         "problem_id",
         reason.isNull().alias("valid"),
@@ -206,23 +207,20 @@ def matmul(a: DataFrame, b: DataFrame, salts: DataFrame | None = None) -> DataFr
 
     ``a`` is ``problem_id, i, k, v`` and ``b`` is ``problem_id, k, j, v``.  A
     cell of C exists when some k has both A[i,k] and B[k,j]; zero sums are kept.
-    With ``salts`` (``problem_id, n_salt``), A's rows of a problem are spread
-    over ``n_salt`` join keys and B is replicated to each, splitting a hot
-    problem's inner indices across many tasks.
+    A's rows of a hot problem are spread over ``n_salt`` join keys and B is
+    replicated to each, splitting the problem's inner indices across many
+    tasks.  ``salts`` (``problem_id, n_salt``) defaults to :func:`hot_problem_salts`.
     """
+    salts = hot_problem_salts(a) if salts is None else salts
+    # Each problem listed here fills more than one salt with A cells, so the table stays far smaller than A.
+    hot = F.broadcast(salts.where("n_salt > 1"))
+    n_salt = F.coalesce("n_salt", F.lit(1))
     av = a.select("problem_id", "i", "k", F.col("v").alias("va"))
     bv = b.select("problem_id", "k", "j", F.col("v").alias("vb"))
-    keys = ["problem_id", "k"]
-    if salts is not None:
-        av = av.join(salts, "problem_id").withColumn(
-            "salt", F.pmod(F.xxhash64("i"), F.col("n_salt")).cast("int")
-        ).drop("n_salt")
-        bv = bv.join(salts, "problem_id").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))
-        ).drop("n_salt")
-        keys = keys + ["salt"]
+    av = av.join(hot, "problem_id", "left").withColumn("salt", F.pmod(F.xxhash64("i"), n_salt).cast("int")).drop("n_salt")
+    bv = bv.join(hot, "problem_id", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salt - 1))).drop("n_salt")
     return (
-        av.join(bv, keys)
+        av.join(bv, ["problem_id", "k", "salt"])
         .groupBy("problem_id", "i", "j")
         .agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
     )
@@ -379,19 +377,22 @@ def matmul_filled(a: DataFrame, b: DataFrame, m: int, n: int, p: int, fill: floa
     return filled_product(merged, shapes, fill).select("i", "j", "v")
 
 
-def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None = None) -> DataFrame:
+def tiled_product(
+    merged: DataFrame, shapes: DataFrame, partitions: int | None = None, product: DataFrame | None = None
+) -> DataFrame:
     """Product on each problem's K x L tile grid: every cell of every tile that
     received input, cropped to m x p, with absent cells as 0.
 
     A tile (r, c) received input when A has a cell in row band r or B has a
     cell in column band c.  A row in a band holding A cells therefore spans all
     p columns; other rows span only the column bands holding B cells.
+    ``product`` is the sparse product of ``merged`` when the caller has it already.
     """
     spark = merged.sparkSession
     n_part = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     a = left_operand(merged)
     b = right_operand(merged)
-    rows_prod = product_rows(matmul(a, b))
+    rows_prod = product_rows(matmul(a, b) if product is None else product)
     a_bands = a.join(shapes.select("problem_id", "rb"), "problem_id").groupBy("problem_id").agg(
         F.collect_set(F.expr("i div rb")).alias("a_bands")
     )
@@ -411,8 +412,9 @@ def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None =
             ).alias("b_ranges")
         )
     )
-    # One row per problem with at most K (or L) entries: broadcast while the problems are few.
-    few = shapes.count() <= BROADCAST_PROBLEMS
+    # One row per problem with at most K (or L) entries: broadcast while all entries together are few.
+    entries = shapes.agg(F.sum(F.col("row_bands").cast("double") + F.col("col_bands"))).first()[0] or 0
+    few = entries <= BROADCAST_PROBLEMS
     rows = (
         output_rows(shapes.select("problem_id", "m", "p", "rb").where(F.col("p") > 0))
         .join(F.broadcast(a_bands) if few else a_bands, "problem_id", "left")
@@ -441,24 +443,40 @@ def tiled_product(merged: DataFrame, shapes: DataFrame, partitions: int | None =
 # Dense tiles win once a join would compute more than 1/DENSE_SPEEDUP of the dense terms:
 # BLAS multiplies dense panels far faster than a join produces one row per term.
 DENSE_SPEEDUP = 100
-# Values of one operand panel a tile may hold (8 bytes each).
+# Values that each operand panel and the output of one tile may hold (8 bytes each).
 PANEL_VALUES = 4_000_000
-# Below this many dense-equivalent terms (10^7 join terms) a join is as quick as tiles with Python start-up.
+# Below this many dense-equivalent terms (10^7 join terms) a join is quicker than starting tiles in Python.
+# Both give the same cells and values, so this only picks the plan.
 TILE_MIN_TERMS = 1_000_000_000
 # Reported for shapes whose dense terms don't fit 64 bits.
 MOST_TERMS = (1 << 63) - 1
 
 
+def tile_bands() -> tuple[Column, Column]:
+    """Row and column bands of a shape ``m, n, p`` whose tiles stay within memory.
+
+    Both operand panels and the output tile hold at most ``PANEL_VALUES`` values
+    as long as one operand row does.
+    """
+    panel = F.lit(PANEL_VALUES) / F.greatest(F.col("n"), F.lit(1))
+    lines = F.greatest(F.lit(1), F.floor(F.least(panel, F.lit(math.sqrt(PANEL_VALUES)))))
+
+    def bands(size: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(size) / lines)).cast("long")
+
+    return bands("m"), bands("p")
+
+
 def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per valid problem: cell counts, join terms, dense terms, method and tile grid.
 
     ``join_terms`` (``sum_k`` A cells in column k times B cells in row k) is
     the exact number of products a join computes; ``dense_terms = m*n*p``.
-    ``method`` is ``tiles`` when ``join_terms * DENSE_SPEEDUP > dense_terms``
-    and the join would compute at least ``TILE_MIN_TERMS / DENSE_SPEEDUP``
-    terms (smaller problems are quicker by join), else ``join``; ``row_bands``/``col_bands`` keep each panel under
-    ``PANEL_VALUES`` values.  Only per-index and per-problem counts are built.
+    ``method`` is ``tiles`` when ``join_terms * DENSE_SPEEDUP`` exceeds ``dense_terms``
+    and reaches ``TILE_MIN_TERMS``, and an operand row fits a panel, else ``join``;
+    ``row_bands``/``col_bands`` are those of :func:`tile_bands`.  Only per-index and per-problem counts are built.
     """
+    row_bands, col_bands = tile_bands()
     a, b = left_operand(merged), right_operand(merged)
     per_k = a.groupBy("problem_id", "k").agg(F.count(F.lit(1)).alias("_ca")).join(
         b.groupBy("problem_id", "k").agg(F.count(F.lit(1)).alias("_cb")), ["problem_id", "k"]
@@ -479,13 +497,14 @@ def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) ->
             F.coalesce("join_terms", F.lit(0)).cast("long").alias("join_terms"),
             # Declared shapes may be so large that the product of the three passes 64 bits.
             F.coalesce(F.try_multiply(F.try_multiply("m", "n"), F.col("p")), F.lit(MOST_TERMS)).alias("dense_terms"),
-            F.greatest(F.lit(1), F.ceil(F.col("m").cast("double") * F.col("n") / PANEL_VALUES)).cast("long").alias("row_bands"),
-            F.greatest(F.lit(1), F.ceil(F.col("n").cast("double") * F.col("p") / PANEL_VALUES)).cast("long").alias("col_bands"),
+            (F.col("n") <= PANEL_VALUES).alias("_fits"),
+            row_bands.alias("row_bands"),
+            col_bands.alias("col_bands"),
         )
     )
     equivalent = F.col("join_terms").cast("double") * DENSE_SPEEDUP
     dense = (equivalent > F.col("dense_terms")) & (equivalent >= TILE_MIN_TERMS)
-    method = F.when(dense, "tiles").otherwise("join")
+    method = F.when(dense & F.col("_fits"), "tiles").otherwise("join")
     return out.select(
         "problem_id", "n_cells_a", "n_cells_b", "join_terms", "dense_terms", method.alias("method"), "row_bands", "col_bands"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +18,37 @@ from tallymat.functions.offsets import prefix_offsets
 from tallymat.functions.tokens import line_ends, split_lines, token_count, tokens
 
 
-# Repeated ids are broadcast while there are at most this many (8 bytes each).
-BROADCAST_REPEATED_IDS = 4_000_000
+# Repeated ids are broadcast, with the place of a row, while there are at most this many (about 200 bytes each).
+BROADCAST_REPEATED_IDS = 1_000_000
 
 
 def distinct_files(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """One row per file: listing rows that repeat an id are copies of one file.
 
-    De-duplicating on the id alone would shuffle and sort every body.  The
-    ids that repeat are found first from the id column only; when that set is
-    small enough to broadcast (checked by counting it), files with a unique id
-    pass straight through an anti-join and only the repeated ones are
-    de-duplicated.  Otherwise the whole table is de-duplicated by id.
+    De-duplicating on the id alone would shuffle and sort every body.  The row
+    to keep of each repeated id is found first, from the id column and the
+    rows' places in the table.  When those ids are few enough to broadcast
+    (checked by counting them), one scan of the bodies drops all other copies.
+    Otherwise, or when ``files`` isn't read from a table, all of it is
+    de-duplicated by id.  Rows without an id stay.
     """
-    repeated = files.groupBy(id_col).count().where(F.col("count") > 1).select(id_col)
+    has_id = F.col(id_col).isNotNull()
+    by_id = files.where(has_id).dropDuplicates([id_col]).unionByName(files.where(~has_id))
+    try:
+        placed = files.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return by_id
+    repeated = (
+        placed.where(has_id)
+        .groupBy(id_col)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_kept"))
+        .where("_n > 1")
+        .drop("_n")
+    )
     if repeated.count() > BROADCAST_REPEATED_IDS:
-        return files.dropDuplicates([id_col])
-    ids = F.broadcast(repeated)
-    once = files.join(ids, id_col, "left_anti")
-    copies = files.join(ids, id_col, "left_semi").dropDuplicates([id_col])
-    return once.unionByName(copies)
+        return by_id
+    placed = placed.join(F.broadcast(repeated), id_col, "left")
+    return placed.where(F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))).select(*files.columns)
 
 
 def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -26,8 +26,6 @@ from tallymat.operators.matrix import (
     matmul,
     matmul_float32 as matmul_float32_op,
     merge_duplicate_cells as merge_duplicate_cells_op,
-    PANEL_VALUES,
-    TILE_MIN_TERMS,
     merge_duplicate_cells_float32,
     method_advice,
     per_problem,
@@ -35,6 +33,8 @@ from tallymat.operators.matrix import (
     problem_status,
     right_operand,
     split_operands as split_operands_op,
+    TILE_MIN_TERMS,
+    tile_bands,
     tiled_product,
 )
 from tallymat.session import ensure_checkpoint_dir, read_table, work_dir
@@ -57,20 +57,27 @@ def _write_failures(status: DataFrame, path: str) -> None:
     status.where(~F.col("valid")).select("problem_id", "reason").write.parquet(path)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet and read back, so later uses don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class StoredProblems:
     """Cells, validity and merged operands of the stored problems of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, float32: bool = False):
         self.cells = load_cells(spark, data_dir)
         self.problems = load_problems(spark, data_dir)
-        self.status = problem_status(self.cells, self.problems)
+        # Read by every later step, so computed once: one row per problem.
+        ensure_checkpoint_dir(spark)
+        self.status = problem_status(self.cells, self.problems).checkpoint()
         # One row per problem: broadcast so the cells are never shuffled by problem.
         valid_ids = per_problem(self.status.where("valid").select("problem_id"), self.problems)
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(self.cells).select("problem_id", "tag", "i", "j", "v")
         # Merged cells feed several products and counts: store them once (in the
         # checkpoint folder) instead of re-merging every cell for each use.
-        ensure_checkpoint_dir(spark)
         self.merged = merged.join(valid_ids, "problem_id", "left_semi").checkpoint()
         self.shapes = per_problem(problem_shapes(self.problems).join(valid_ids, "problem_id", "left_semi"), self.problems)
 
@@ -82,7 +89,7 @@ class StoredProblems:
     def b(self) -> DataFrame:
         return right_operand(self.merged)
 
-    def product(self, salted: bool = True, float32: bool = False) -> DataFrame:
+    def product(self, float32: bool = False) -> DataFrame:
         """The product of every valid problem, by the method its density calls for.
 
         Sparse problems use the join (salted for hot problems); dense ones use
@@ -91,7 +98,9 @@ class StoredProblems:
         With ``float32`` both methods sum 32-bit terms in ascending inner index.
         """
         advice = per_problem(
-            method_advice(self.merged, self.status.where("valid").select("problem_id"), problem_shapes(self.problems)),
+            method_advice(
+                self.merged, self.status.where("valid").select("problem_id"), problem_shapes(self.problems)
+            ).checkpoint(),
             self.problems,
         )
         by_join = advice.where(F.col("method") == "join").select("problem_id")
@@ -99,10 +108,7 @@ class StoredProblems:
             "problem_id", F.col("row_bands").alias("_rows"), F.col("col_bands").alias("_cols")
         )
         a_join, b_join = (x.join(by_join, "problem_id", "left_semi") for x in (self.a, self.b))
-        if float32:
-            joined = matmul_float32_op(a_join, b_join)
-        else:
-            joined = matmul(a_join, b_join, per_problem(hot_problem_salts(a_join), self.problems) if salted else None)
+        joined = matmul_float32_op(a_join, b_join) if float32 else matmul(a_join, b_join)
         grid = per_problem(
             problem_shapes(
                 self.problems.join(by_tiles, "problem_id").drop("row_groups", "col_groups")
@@ -182,8 +188,7 @@ def multiply_stored_problems(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or work_dir(spark, "multiply_stored_problems")
     sp = StoredProblems(spark, data_dir)
     sp.report_failures(out)
-    sp.product().write.parquet(f"{out}/product")
-    return spark.read.parquet(f"{out}/product")
+    return _stored(sp.product(), f"{out}/product")
 
 
 def hot_problem_skew_product(
@@ -201,8 +206,7 @@ def hot_problem_skew_product(
     merged = merge_duplicate_cells_op(cells).join(status, "problem_id", "left_semi")
     a, b = left_operand(merged), right_operand(merged)
     salts = hot_problem_salts(a, cells_per_salt=4096)
-    matmul(a, b, salts).select("i", "j", "v").write.parquet(out)
-    return spark.read.parquet(out)
+    return _stored(matmul(a, b, salts).select("i", "j", "v"), out)
 
 
 def multiply_stored_tiled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -210,7 +214,7 @@ def multiply_stored_tiled(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or work_dir(spark, "multiply_stored_tiled")
     sp = StoredProblems(spark, data_dir)
     sp.report_failures(out)
-    return tiled_product(sp.merged, sp.shapes)
+    return tiled_product(sp.merged, sp.shapes, product=sp.product())
 
 
 def matmul_filled_absent_as_one(
@@ -279,7 +283,7 @@ def export_product_cells(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or work_dir(spark, "export_product_cells")
     sp = StoredProblems(spark, data_dir)
-    lines = sp.product().select("problem_id", cell_line().alias("line"))
+    lines = _stored(sp.product().select("problem_id", cell_line().alias("line")), f"{out}/lines")
     write_lines(lines, f"{out}/cells", F.col("line"), partition_by=["problem_id"])
     return lines
 
@@ -304,7 +308,7 @@ def operand_power(spark: SparkSession, data_dir: str) -> DataFrame:
     sp = StoredProblems(spark, data_dir)
     square = sp.shapes.where(F.col("m") == F.col("n")).select("problem_id")
     a = sp.a.join(square, "problem_id", "left_semi")
-    a2 = matmul(a, a.select("problem_id", F.col("i").alias("k"), F.col("k").alias("j"), "v"))
+    a2 = matmul(a, a.select("problem_id", F.col("i").alias("k"), F.col("k").alias("j"), "v")).checkpoint()
     a2_left = a2.select("problem_id", "i", F.col("j").alias("k"), "v")
     a2_right = a2.select("problem_id", F.col("i").alias("k"), "j", "v")
     return matmul(a2_left, a2_right)
@@ -478,9 +482,7 @@ def matrix_multiply_naive(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or work_dir(spark, "matrix_multiply_naive")
     tp = TextProblems(spark, data_dir)
     tp.report_failures(out)
-    product = matmul(left_operand(tp.merged), right_operand(tp.merged))
-    product.write.parquet(f"{out}/product")
-    result = spark.read.parquet(f"{out}/product")
+    result = _stored(matmul(left_operand(tp.merged), right_operand(tp.merged)), f"{out}/product")
     write_lines(result, f"{out}/cells", cell_line(), partition_by=["problem_id"])
     return result
 
@@ -490,7 +492,7 @@ def matrix_multiply_tiled(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or work_dir(spark, "matrix_multiply_tiled")
     tp = TextProblems(spark, data_dir)
     tp.report_failures(out)
-    product = tiled_product(tp.merged, tp.shapes)
+    product = _stored(tiled_product(tp.merged, tp.shapes), f"{out}/product")
     write_lines(product, f"{out}/cells", cell_line(), partition_by=["problem_id"])
     return product
 
@@ -504,7 +506,9 @@ def matrix_multiply_reference_tiles(spark: SparkSession, data_dir: str, out_dir:
     out = out_dir or work_dir(spark, "matrix_multiply_reference_tiles")
     tp = TextProblems(spark, data_dir, float32=True)
     tp.report_failures(out)
-    product = padded_tiles_float32_product(left_operand(tp.merged), right_operand(tp.merged), tp.shapes)
+    product = _stored(
+        padded_tiles_float32_product(left_operand(tp.merged), right_operand(tp.merged), tp.shapes), f"{out}/product"
+    )
     write_lines(product, f"{out}/cells", cell_line(), partition_by=["problem_id"])
     return product
 
@@ -523,38 +527,25 @@ def generate_operands(spark: SparkSession, data_dir: str, out_dir: str | None =
 def generate_and_multiply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generate each seeded problem's operands and multiply them tile by tile.
 
-    Generated operands are dense.  Problems with at least ``TILE_MIN_TERMS``
-    dense terms use the dense tile kernel on the requested grid, refined so
-    every panel fits a memory budget; smaller ones use the join.  Results are
-    written as ``row,col,value`` lines per problem.
+    Generated operands are dense.  Problems with at least ``TILE_MIN_TERMS`` terms use the tile
+    kernel, on a grid that keeps every tile within memory; for smaller ones a join gives the same
+    cells sooner.  Results are written as ``row,col,value`` lines per problem.
     """
     out = out_dir or work_dir(spark, "generate_and_multiply")
     problems = load_problems(spark, data_dir).where(F.col("seed").isNotNull())
     cells = generate_matrices(problems)
-    a = cells.where(F.col("tag") == A_TAG).select("problem_id", "i", F.col("j").alias("k"), "v")
-    b = cells.where(F.col("tag") == B_TAG).select("problem_id", F.col("i").alias("k"), "j", "v")
-    # Dense operands: every output cell has a pair, so a join gives the same cells.  Small
-    # problems take the join; large ones the tile kernel.
+    a, b = left_operand(cells), right_operand(cells)
     dense_terms = F.col("m").cast("double") * F.col("n") * F.col("p")
     large = per_problem(problems.where(dense_terms >= TILE_MIN_TERMS).select("problem_id"), problems)
-    joined = matmul(a.join(large, "problem_id", "left_anti"), b.join(large, "problem_id", "left_anti"))
-    a = a.join(large, "problem_id", "left_semi")
-    b = b.join(large, "problem_id", "left_semi")
-    # The grid is read separately so it does not share lineage with the generated cells.  Every
-    # tile of a dense problem receives input, so the grid only sets the work per task: the
-    # requested groups, raised until each operand panel holds at most PANEL_VALUES values.
+    # Below that bound no problem fills a second salt, so none is looked for.
+    no_salts = spark.createDataFrame([], "problem_id long, n_salt int")
+    joined = matmul(a.join(large, "problem_id", "left_anti"), b.join(large, "problem_id", "left_anti"), no_salts)
+    a, b = (x.join(large, "problem_id", "left_semi") for x in (a, b))
+    # The grid is read separately so it does not share lineage with the generated cells.
     seeded = load_problems(spark, data_dir).where(F.col("seed").isNotNull())
-    grid = problem_shapes(
-        seeded.withColumn(
-            "row_groups",
-            F.greatest(F.coalesce("row_groups", F.lit(1)), F.ceil(F.col("m") * F.col("n") / PANEL_VALUES)).cast("int"),
-        ).withColumn(
-            "col_groups",
-            F.greatest(F.coalesce("col_groups", F.lit(1)), F.ceil(F.col("n") * F.col("p") / PANEL_VALUES)).cast("int"),
-        )
-    )
-    product = matmul_blocked(a, b, per_problem(grid, seeded)).unionByName(joined)
-    product.write.parquet(f"{out}/product")
-    result = spark.read.parquet(f"{out}/product")
+    row_bands, col_bands = tile_bands()
+    grid = problem_shapes(seeded.withColumns({"row_groups": row_bands, "col_groups": col_bands}))
+    tiled = matmul_blocked(a, b, per_problem(grid, seeded))
+    result = _stored(tiled.unionByName(joined), f"{out}/product")
     write_lines(result, f"{out}/cells", cell_line(), partition_by=["problem_id"])
     return result

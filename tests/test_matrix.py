@@ -284,6 +284,43 @@ def test_export_writes_every_product_cell(spark, small_dir, fresh_dir):
     assert written == {(r.problem_id, r.line) for r in lines}
 
 
+def test_tile_bands_bound_panels_and_output(spark):
+    from tallymat.operators.matrix import PANEL_VALUES, tile_bands
+
+    sizes = [(20_000, 100, 20_000), (3_000_000, 3_000_000, 3_000_000), (1, 4_000_000, 1), (5, 5, 5)]
+    shapes = spark.createDataFrame(sizes, "m long, n long, p long")
+    for r in shapes.select("*", *(c.alias(x) for c, x in zip(tile_bands(), ("rows", "cols")))).collect():
+        rb, cb = -(-r.m // r.rows), -(-r.p // r.cols)
+        assert rb * cb <= PANEL_VALUES and max(rb, cb) * r.n <= PANEL_VALUES, r
+
+
+def test_tiles_and_join_agree_on_infinite_values(spark):
+    inf = float("inf")
+    rows = [(1, "0", 0, 0, inf), (1, "0", 1, 1, 2.0), (1, "1", 0, 0, 3.0), (1, "1", 1, 1, -inf), (1, "1", 1, 0, 5.0)]
+    merged = merge_duplicate_cells(spark.createDataFrame(rows, CELLS))
+    left, right = left_operand(merged), right_operand(merged)
+    shapes = problem_shapes(spark.createDataFrame([(1, 2, 2, 2, None, None, None)], PROBLEMS))
+    joined = grid(matmul(left, right).collect())
+    assert joined == {(0, 0): inf, (1, 0): 10.0, (1, 1): -inf}
+    for float32 in (False, True):
+        assert grid(matmul_blocked(left, right, shapes, pairs_only=True, float32=float32).collect()) == joined
+
+
+def test_huge_sparse_problem_multiplies_beside_a_dense_one(spark, fresh_dir):
+    import os
+
+    side = 3_000_000
+    cells = cells_of(A, B) + [(2, "0", 0, side - 1, 2.0), (2, "1", side - 1, 7, 4.0), (3, "2", 0, 0, 1.0)]
+    spark.createDataFrame(cells, CELLS).write.parquet(os.path.join(fresh_dir, "operand_cells.parquet"))
+    problems = [(1, 3, 3, 3, None, None, None), (2, side, side, side, None, None, None)]
+    spark.createDataFrame(problems, PROBLEMS).write.parquet(os.path.join(fresh_dir, "problems.parquet"))
+    product = matrix_jobs.multiply_stored_problems(spark, fresh_dir)
+    assert [(r.i, r.j, r.v) for r in product.where("problem_id = 2").collect()] == [(0, 7, 8.0)]
+    assert product.where("problem_id = 1").count() == 9
+    # Problem 3 has no problems row, so it fails although only unknown tags are stored.
+    assert {r.problem_id for r in matrix_jobs.product_checksums(spark, fresh_dir).collect()} == {1, 2}
+
+
 def test_generated_products_by_tiles_and_by_join_agree(spark, small_dir, monkeypatch):
     want = duck(matrix_sql.GENERATE_AND_MULTIPLY_SQL, small_dir)
     assert_same_rows(matrix_jobs.generate_and_multiply(spark, small_dir), want)

@@ -20,7 +20,9 @@ def plan(df) -> str:
 def test_word_count_is_jvm_only_and_reads_two_columns(spark, small_dir):
     text = plan(text_jobs.all_word_counts(spark, small_dir))
     assert "EvalPython" not in text and "ArrowEvalPython" not in text
-    assert "ReadSchema: struct<file_id:bigint,body:string>" in text
+    bodies = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "body" in line]
+    assert len(bodies) == 1 and bodies[0].startswith("ReadSchema: struct<file_id:bigint,body:string")
+    assert "job_dir" not in bodies[0] and "modified_at" not in bodies[0]
     assert "HashAggregate" in text  # partial and final aggregation around the shuffle
 
 
