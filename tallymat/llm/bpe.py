@@ -21,9 +21,9 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallymat.llm.store import small_batches
 
@@ -149,25 +149,33 @@ class BytePairCodec:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-class LibraryCodec(BytePairCodec):
-    """The same ids with new words encoded by the tokenizers library, for jobs that only need the ids."""
-
-    cache_words = 300_000
+class LibraryCodec:
+    """The same ids from a compiled encoder, for jobs that only need the ids."""
 
     def __init__(self, content: str):
-        super().__init__(content)
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self._library = Tokenizer.from_str(content)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._plain = codec = BytePairCodec(content)
+        # The encoder wants ids in the order of merges; ``_ids`` leads from those back to the vocabulary's.
+        ids = list(dict.fromkeys([*codec.byte_ids, *codec.merged]))
+        self._ids = np.array([*ids, *codec.special.values()], "<u4")
+        self._encoder = tiktoken.Encoding(
+            "byte-level",
+            pat_str=PIECES.pattern.strip(),
+            mergeable_ranks={codec.strings[i]: k for k, i in enumerate(ids)},
+            special_tokens={token: len(ids) + k for k, token in enumerate(codec.special)},
+        )
 
-    def _learn(self, words: list[str]) -> None:
-        found = self._library.encode_batch_fast(words, add_special_tokens=False)
-        self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
+    def encode(self, text: str | None) -> np.ndarray:
+        """All ids of ``text`` as unsigned 32-bit integers."""
+        if not text:
+            return np.empty(0, "<u4")
+        try:
+            return self._ids[self._encoder.encode_to_numpy(text, allowed_special="all")]
+        except ValueError:  # the encoder's pattern fails on millions of blanks in a row
+            return self._plain.encode(text)
 
 
 @lru_cache(maxsize=2)
-def codec_for(content: str, kind: type[BytePairCodec] = BytePairCodec) -> BytePairCodec:
+def codec_for(content: str, kind: type[BytePairCodec | LibraryCodec] = BytePairCodec) -> BytePairCodec | LibraryCodec:
     """One codec per Python worker, so its remembered words last over batches."""
     return kind(content)
 

@@ -34,6 +34,9 @@ def test_encoding_matches_the_tokenizers_library(spark):
         assert row["ids"] == expected
         assert row["decoded"] == (row["text"] or "")
         assert bpe.codec_for(content, bpe.LibraryCodec).encode(row["text"]).tolist() == expected
+    blanks = " " * 3_000_000 + "a"
+    found = bpe.codec_for(content, bpe.LibraryCodec).encode(blanks).tolist()
+    assert found == library.encode(blanks, add_special_tokens=False).ids
     assert bpe.encode_texts(frame(spark, []), content).count() == 0
 
 
