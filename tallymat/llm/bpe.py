@@ -72,6 +72,8 @@ class BytePairCodec:
         pairs = [p.split(" ") if isinstance(p, str) else p for p in model["model"]["merges"]]
         self.ranks = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [vocab[a + b] for a, b in pairs]
+        # The rank of every two neighbouring bytes, -1 where they can't be merged.
+        self.byte_ranks = [[self.ranks.get(a << 32 | b, -1) for b in self.byte_ids] for a in self.byte_ids]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         for token, i in self.special.items():
             self.strings[i] = token.encode()
@@ -80,11 +82,11 @@ class BytePairCodec:
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word: merge the neighbours of the lowest rank until none can be merged."""
-        ids = [self.byte_ids[b] for b in word]
-        n, ranks, merged = len(ids), self.ranks, self.merged
+        ids = list(map(self.byte_ids.__getitem__, word))
+        n, ranks, merged, byte_ranks = len(ids), self.ranks, self.merged, self.byte_ranks
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         # The rank of each symbol with its right neighbour; a queue entry holds a rank and a place.
-        rank_at = [ranks.get(a << 32 | b, -1) for a, b in zip(ids, ids[1:])]
+        rank_at = [byte_ranks[a][b] for a, b in zip(word, word[1:])]
         rank_at.append(-1)
         queue = [rank * n + k for k, rank in enumerate(rank_at) if rank >= 0]
         heapify(queue)
@@ -196,7 +198,7 @@ def _decoder(content) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         codec = codec_for(content.value)
-        return pa.array([codec.decode(x.values.to_numpy() if x.is_valid else ()) for x in ids], pa.string())
+        return pa.array([codec.decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in ids], pa.string())
 
     return decode
 
