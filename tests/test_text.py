@@ -102,6 +102,8 @@ def test_approximate_text_jobs(spark, small_dir):
     kth = counts.cnt.sort_values(ascending=False).iloc[min(99, len(counts) - 1)]
     assert set(counts[counts.cnt > kth].word) <= set(top.word)
     assert list(top["rank"]) == list(range(1, len(top) + 1))
+    exact = counts.set_index("word").cnt
+    assert (abs(top.cnt_est.to_numpy() - exact[top.word].to_numpy()) <= 0.01 * exact[top.word].to_numpy()).all()
     qs = text_jobs.approx_word_count_quantiles(spark, small_dir).toPandas()
     values = counts.cnt.sort_values().reset_index(drop=True)
     for q, v in zip(qs.q, qs.cnt_q):
