@@ -121,6 +121,13 @@ def test_repeated_passage_stays_in_its_first_document(spark):
     assert passage_dedup.repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    passage = words(51, 7)
+    texts = [f"{words(60 + k, 30 + k)} {passage} {words(50, 60 + k)}" for k in range(5)]
+    cut = {r["doc_id"]: r["text"].split() for r in passage_dedup.remove_passages(frame(spark, texts)).collect()}
+    assert cut == {0: texts[0].split()} | {k: f"{words(60 + k, 30 + k)} {words(50, 60 + k)}".split() for k in range(1, 5)}
+
+
 def test_language_of_held_out_texts(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).filter("lang is not null and text is not null")
     known = language_id.learn_languages(docs, docs["doc_id"] % 2 == 0)
