@@ -128,6 +128,14 @@ def test_repeated_passages_go_whole(spark):
     assert cut == {0: texts[0].split()} | {k: f"{words(60 + k, 30 + k)} {words(50, 60 + k)}".split() for k in range(1, 5)}
 
 
+def test_passages_with_one_changed_word_are_found(spark):
+    passage = words(52, 7).split()
+    changed = [[*passage[:k], "other", *passage[k + 1 :]] for k in range(5, 47)]
+    texts = [f"{words(40, 100 + k)} {' '.join(p)} {words(40, 200 + k)}" for k, p in enumerate([passage, *changed])]
+    cut = {r["doc_id"]: r["text"].split() for r in passage_dedup.remove_passages(frame(spark, texts)).collect()}
+    assert cut == {0: texts[0].split()} | {k: f"{words(40, 100 + k)} {words(40, 200 + k)}".split() for k in range(1, 43)}
+
+
 def test_language_of_held_out_texts(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).filter("lang is not null and text is not null")
     known = language_id.learn_languages(docs, docs["doc_id"] % 2 == 0)
