@@ -136,6 +136,15 @@ def test_passages_with_one_changed_word_are_found(spark):
     assert cut == {0: texts[0].split()} | {k: f"{words(40, 100 + k)} {words(40, 200 + k)}".split() for k in range(1, 43)}
 
 
+def test_a_common_phrase_hides_no_passage(spark):
+    phrase, passage = words(25, 5), words(40, 6)
+    texts = [f"{words(40, 300 + k)} {phrase} {words(40, 400 + k)}" for k in range(20)]
+    texts += [f"{words(40, 500 + k)} {phrase} {passage} {words(40, 600 + k)}" for k in range(2)]
+    cut = {r["doc_id"]: r["text"] for r in passage_dedup.remove_passages(frame(spark, texts)).collect()}
+    assert passage in cut[20] and cut[21].split() == f"{words(40, 501)} {words(40, 601)}".split()
+    assert phrase in cut[0] and not any(phrase in cut[k] for k in range(1, 22))
+
+
 def test_language_of_held_out_texts(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).filter("lang is not null and text is not null")
     known = language_id.learn_languages(docs, docs["doc_id"] % 2 == 0)
