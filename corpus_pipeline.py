@@ -18,9 +18,19 @@ from tallymat.session import read_table
 LEAST_LANGUAGE_SCORE = 0.25
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids of ``dropped``; rows without doc_id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with the doc_id as ``_doc_id``, and in its place an id for each text where several rows repeat one."""
+    repeated = docs.groupBy("doc_id").count().filter("doc_id is not null and count > 1")
+    repeated = stored(repeated.select("doc_id", F.lit(True).alias("_repeated")), "repeated-ids")
+    # Far above other ids, so that documents with an id of their own stay first.
+    own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    rows = docs.withColumn("_doc_id", F.col("doc_id")).join(repeated, "doc_id", "left")
+    return rows.withColumn("doc_id", F.when(F.col("_repeated"), own).otherwise(F.col("doc_id"))).drop("_repeated")
+
+
+def _given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs`` with the ids that ``_own_ids`` found."""
+    return docs.withColumn("doc_id", F.col("_doc_id")).select(*columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,18 +41,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _without(docs, exact_dedup.exact_groups(docs).filter("not kept"))
+    """Keep one row of each text."""
+    row = lambda digest: F.concat_ws(" ", digest, F.col("doc_id").cast("string")).alias("_row")
+    kept = exact_dedup.exact_groups(docs).filter("kept").select(row(F.col("text_sha256")))
+    rows = docs.select("*", row(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    # Rows that repeat both the text and its doc_id are still there after the join.
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_dedup.near_groups(docs).filter("not kept"))
+    rows = _own_ids(docs)
+    dropped = near_dedup.near_groups(rows).filter("not kept").select("doc_id").distinct()
+    return _given_ids(rows.join(dropped, "doc_id", "left_anti"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave passages that repeat across documents in the first of them only; drop texts that have nothing else."""
-    cut = passage_dedup.remove_passages(docs).filter("text != ''")
+    cut = _given_ids(passage_dedup.remove_passages(_own_ids(docs)), docs.columns).filter("text != ''")
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallymat.llm import bpe, class_lm, exact_dedup, language_id, near_dedup, packing, passage_dedup, sharding
 
 ODD_TEXTS = [
@@ -71,6 +73,18 @@ def test_exact_groups_keep_the_largest_id(spark):
     assert exact_dedup.exact_groups(frame(spark, [])).count() == 0
 
 
+def test_repeated_rows_lose_no_text(spark):
+    texts = [words(60, 900 + k) for k in range(4)]
+    near = f"{texts[0]} more"
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[1]), (None, texts[3]), (None, texts[3]), (4, near), (4, words(60, 950))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted({text for _, text in rows})
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages):
+        left = stage(spark, kept, "").collect()
+        assert {r["text"] for r in left} >= {text for _, text in rows} - {near} and near not in {r["text"] for r in left}
+
+
 def test_a_new_shard_only_takes_rows(spark):
     found = sharding.assign_shards(frame(spark, [str(k) for k in range(3000)] + [None])).toPandas()
     moved = found[found["shard"] != found["grown_shard"]]
