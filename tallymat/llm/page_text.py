@@ -33,6 +33,9 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is never shown as text.
 _HIDDEN = {"script", "style", "template", "noscript", "title", "textarea", "iframe", "svg", "object"}
+# Hidden elements that hold plain characters: nothing but their own closing tag ends them.
+_RAW = {"script", "style", "noscript", "title", "textarea", "iframe"}
+_SCRIPT_MARK = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements inside a line of text; all others begin and end blocks.
 _INLINE = {
@@ -51,6 +54,25 @@ _AROUND = [
 ]
 
 
+def _raw_end(page: str, name: str, at: int) -> int:
+    """Where the closing tag of raw element ``name`` begins, whose content begins at ``at``; -1 if there is none."""
+    if name != "script":
+        found = re.compile(rf"</{name}(?=[\s/>])", re.I).search(page, at)
+        return found.start() if found else -1
+    # A script that a comment inside a script writes has a closing tag of its own.
+    comment = inner = False
+    for mark in _SCRIPT_MARK.finditer(page, at):
+        if mark[1] is None:
+            comment, inner = mark[0] == "<!--" or comment and mark[0] != "-->", inner and mark[0] != "-->"
+        elif not mark[1]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return mark.start()
+    return -1
+
+
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Each block of text with the elements around it, outermost first, named like ``div.menu``."""
     blocks, path, parts, at, hidden = [], [], [], 0, None
@@ -60,7 +82,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             blocks.append((tuple(path), text))
         parts.clear()
 
-    for tag in _TAG.finditer(page):
+    while tag := _TAG.search(page, at):
         if hidden is None:
             parts.append(page[at : tag.start()])
         at = tag.end()
@@ -68,7 +90,10 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if hidden is not None:
-            hidden = None if closing and name == hidden else hidden
+            if closing and name == hidden:
+                hidden = None
+            elif not closing and name in ("script", "style") and not tag[3].endswith("/"):
+                at = max(at, _raw_end(page, name, at))
             continue
         if name not in _INLINE:
             finish()
@@ -79,6 +104,8 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     break
         elif name in _HIDDEN:
             hidden = name
+            if name in _RAW:
+                at = end if (end := _raw_end(page, name, at)) >= 0 else len(page)
         elif name not in _VOID and name not in _INLINE:
             for k in range(len(path) - 1, -1, -1):
                 outer = path[k].partition(".")[0]

@@ -20,6 +20,15 @@ def test_main_text_of_a_page(spark, small_dir):
     assert found == {1: "Title The first&best paragraph. A second one.", 2: "", 3: "", 4: ""}
 
 
+def test_scripts_end_at_their_own_closing_tag():
+    scripts = ["for(i=0;i<n;i++){f(i)}", "a<b", 'x="it\'s <b', "<!-- w('<script>a<b</script>') -->", "<!-- old", "if(a<!--b)c"]
+    for script in scripts:
+        for page in (f"<script>{script}</script><p>Shown</p>", f"<svg><script>{script}</SCRIPT ></svg><p>Shown</p><script>1</script>"):
+            assert page_text.page_blocks(page) == [(("p",), "Shown")], page
+    assert page_text.page_blocks("<p>Shown</p><style>a<b") == [(("p",), "Shown")]
+    assert page_text.page_blocks("<svg><title/><!-- </svg> --><g>no</g></svg>Shown") == [((), "Shown")]
+
+
 def test_top_k_matches_brute_force(spark):
     random = np.random.default_rng(5)
     x = random.normal(size=(400, 8)).round(1)
