@@ -140,10 +140,11 @@ def block_vectors(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     found = np.zeros((len(blocks), PATH_SIZE + WORDS_SIZE + 2))
     for row, (path, text) in zip(found, blocks):
         row[:PATH_SIZE] = _path_vector(path)
-        words = text.split()
-        for word in words[:: max(1, len(words) // 8)]:
-            at, sign = _place(word.lower(), WORDS_SIZE)
-            row[PATH_SIZE + at] += 0.1 * sign
+        words = text.lower().split()
+        for word in words:
+            at, sign = _place(word, WORDS_SIZE)
+            row[PATH_SIZE + at] += sign
+        row[PATH_SIZE : PATH_SIZE + WORDS_SIZE] *= 0.8 / max(len(words), 8)
         row[-2:] = np.log1p(len(words)) / 5, text[-1] in ".!?"
     return found
 

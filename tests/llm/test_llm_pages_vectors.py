@@ -29,6 +29,13 @@ def test_scripts_end_at_their_own_closing_tag():
     assert page_text.page_blocks("<svg><title/><!-- </svg> --><g>no</g></svg>Shown") == [((), "Shown")]
 
 
+def test_every_word_of_a_block_counts():
+    vector = lambda words: page_text.block_vectors([(("p",), " ".join(words))])[0]
+    text = [f"w{k}" for k in range(100)]
+    other = next(w for w in ("a", "b", "c", "d") if page_text._place(w, page_text.WORDS_SIZE) != page_text._place("w50", page_text.WORDS_SIZE))
+    assert (vector(text) != vector([*text[:50], other, *text[51:]])).any()
+
+
 def test_top_k_matches_brute_force(spark):
     random = np.random.default_rng(5)
     x = random.normal(size=(400, 8)).round(1)
