@@ -99,6 +99,18 @@ def predict(texts: list[str], known: LanguageFilter) -> tuple[list[str], np.ndar
     return names, share[np.arange(len(texts)), best]
 
 
+def sample_ids(rows: DataFrame, most: int) -> DataFrame:
+    """The doc_ids of ``most`` rows of each lang, those whose ids hash lowest.
+
+    Rows are ranked in each input partition, then in eight parts, and only the first of those all together.
+    """
+    found = rows.select("doc_id", "lang", F.spark_partition_id().alias("part"))
+    nth = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    for part in (F.col("part"), F.col("part") % 8, F.lit(0)):
+        found = found.withColumn("part", part).withColumn("nth", nth).filter(F.col("nth") <= most)
+    return found.select("doc_id").distinct()
+
+
 def learn_languages(docs: DataFrame, usable: Column | None = None, sample_texts: int = SAMPLE_TEXTS) -> LanguageFilter:
     """A filter from ``docs`` (doc_id, text, lang), using up to ``sample_texts`` texts of each language.
 
@@ -107,9 +119,7 @@ def learn_languages(docs: DataFrame, usable: Column | None = None, sample_texts:
     small_batches(docs.sparkSession)
     rows = docs.filter("text is not null and lang is not null and doc_id is not null")
     rows = rows.filter(usable) if usable is not None else rows
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = rows.select("doc_id", "lang").withColumn("nth", nth).filter(F.col("nth") <= sample_texts).select("doc_id").distinct()
-    sample = rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
+    sample = rows.join(F.broadcast(sample_ids(rows, sample_texts)), "doc_id", "left_semi").select("lang", "text")
 
     def count(batches):
         for batch in batches:

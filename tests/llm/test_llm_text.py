@@ -168,6 +168,14 @@ def test_language_of_held_out_texts(spark, small_dir):
     assert [(r["lang_pred"], r["score"]) for r in odd] == [("und", 0.0)] * 3
 
 
+def test_language_samples_are_ranked_in_parts_first(spark):
+    rows = spark.range(3000, numPartitions=6).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "de").otherwise("en").alias("lang"))
+    found = language_id.sample_ids(rows, 20)
+    hashed = rows.withColumn("hash", F.xxhash64("doc_id")).toPandas().sort_values("hash")
+    assert sorted(r["doc_id"] for r in found.collect()) == sorted(hashed.groupby("lang").head(20)["doc_id"])
+    assert "hashpartitioning(lang" in (plan := found._jdf.queryExecution().toString()) and ", part" in plan
+
+
 def test_scores_beat_word_frequencies(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text")
     found = class_lm.score_texts(docs.union(frame(spark, [None], 10**6).select("doc_id", "text")), docs["doc_id"] % 5 == 1, head_words=500)
