@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymat.llm import bpe, class_lm, exact_dedup, language_id, near_dedup, packing, page_text, passage_dedup, sharding, vector_search
+from tallymat.llm import (
+    bpe, class_lm, exact_dedup, language_id, licence_scan, near_dedup, packing, page_text, passage_dedup, sharding, vector_search,
+)
 from tallymat.session import read_table
 
 
@@ -72,3 +74,8 @@ def score_document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's text is under a model of word classes; a fifth is held out from learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     return class_lm.score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of each document and how freely its text may be reused under them."""
+    return licence_scan.scan_licences(read_table(spark, data_dir, "documents"))
