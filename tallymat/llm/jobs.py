@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymat.llm import (
-    bpe, class_lm, exact_dedup, language_id, licence_scan, near_dedup, packing, page_text, passage_dedup, sharding, vector_search,
+    bpe, class_lm, exact_dedup, language_id, licence_scan, near_dedup, packing, page_text, passage_dedup,
+    ranked_search, sharding, vector_search,
 )
 from tallymat.session import read_table
 
@@ -79,3 +80,8 @@ def score_document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices of each document and how freely its text may be reused under them."""
     return licence_scan.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
