@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymat.llm import (
-    bpe, class_lm, exact_dedup, language_id, licence_scan, near_dedup, packing, page_text, passage_dedup,
+    bpe, class_lm, exact_dedup, hard_negatives, language_id, licence_scan, near_dedup, packing, page_text, passage_dedup,
     ranked_search, sharding, vector_search,
 )
 from tallymat.session import read_table
@@ -85,3 +85,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding.
+
+    Every seventh embedding moves to the next of ten labels first, which stands for labels that are wrong.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
