@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymat.llm.store import stored
+from tallymat.llm.store import discard, stored
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -33,8 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
-        edges = stored(_star(_star(edges, larger=True), larger=False), "links")
+        before, older = state, edges
+        edges = stored(_star(_star(older, larger=True), larger=False), "links")
+        discard(older)
     # Every edge now leads from a node to the smallest of its component.
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct().toDF("node", "component")

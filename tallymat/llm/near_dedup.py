@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymat.llm.components import connected_components
-from tallymat.llm.store import small_batches, stored
+from tallymat.llm.store import discard, small_batches, stored
 
 BANDS = 40
 ROWS = 5
@@ -117,13 +117,15 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     classes = signed.filter("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("node"))
     classes = stored(classes, "set-classes")
     single = signed.join(classes.filter("node is not null").select("a", "b", F.col("node").alias("doc_id")), ["a", "b", "doc_id"], "left_semi")
-    members = single.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key"))
+    members = single.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
     members = members.withColumn("order", F.xxhash64("node", F.col("band") % ORDERS))
     centres = members.groupBy("key").agg(
-        F.min(F.struct("order", "node")).alias("first"), F.min("node").alias("least"), F.max("node").alias("most")
-    ).filter("least < most").select("key", F.col("first.node").alias("centre"))
-    pairs = stored(members.join(centres, "key").filter("node != centre").select("node", "centre").distinct(), "candidates")
-    links = stored(confirm(pairs, docs, words, percent), "confirmed")
+        F.min(F.struct("order", "node", "size")).alias("first"), F.min("node").alias("least"), F.max("node").alias("most")
+    ).filter("least < most").select("key", F.col("first.node").alias("centre"), F.col("first.size").alias("centre_size"))
+    # The smaller set can't share more than all of itself.
+    alike = 100 * F.least("size", "centre_size") >= percent * F.greatest("size", "centre_size")
+    pairs = members.join(centres, "key").filter("node != centre").filter(alike).select("node", "centre").distinct()
+    links = confirm(stored(pairs, "candidates"), docs, words, percent)
     found = stored(connected_components(links), "groups")
     missed = missed_links(members, found, docs, words, percent)
     found = connected_components(found.toDF("a", "b").union(missed))
@@ -150,25 +152,31 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (two doc_ids) whose whole shingle sets are similar enough."""
+    """The rows of ``pairs`` (two doc_ids), a stored table, whose whole shingle sets are similar enough."""
     a, b = pairs.columns
     sets = shingle_sets(docs, pairs.select(F.explode(F.array(a, b)).alias("doc_id")), words)
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return (
+    links = (
         pairs.join(sets.toDF(a, "set_a"), a)
         .join(sets.toDF(b, "set_b"), b)
         .filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
         .select(a, b)
     )
+    links = stored(links, "confirmed")
+    discard(sets, pairs)
+    return links
 
 
 def missed_links(members: DataFrame, groups: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between members (node, key) of one bucket that ``groups`` (node, component) still keep apart."""
+    """Links between members (node, key) of one bucket that ``groups`` (node, component) still keep apart.
+
+    Buckets of two are passed over: their only pair has been compared.
+    """
     placed = members.select("node", "key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("largest")
     )
-    mixed = sizes.filter("groups > 1").select(
+    mixed = sizes.filter("groups > 1 and n > 2").select(
         "key", F.col("largest.component").alias("largest"),
         F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
         F.ceil((F.col("n") - F.col("largest.count")) / BLOCK).cast("int").alias("stray_blocks"),
@@ -203,7 +211,10 @@ def missed_links(members: DataFrame, groups: DataFrame, docs: DataFrame, words:
                 held.append(batch.slice(start, end - start))
         yield from finish()
 
-    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
+    links = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
+    links = stored(links, "missed-links")
+    discard(sets, rows)
+    return links
 
 
 def _links_in_block(rows: pa.Table, percent: int) -> pa.RecordBatch:

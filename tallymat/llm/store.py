@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymat.session import checkpoint_root
 
 
+_made: dict[str, str] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
 
@@ -16,9 +20,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{checkpoint_root(df.sparkSession)}/tallymat/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    _made[os.path.basename(path)] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of ``tables``, each as ``stored`` returned it in this process.
+
+    Nothing that is still to be computed may read them.
+    """
+    for table in tables:
+        name = os.path.basename(os.path.dirname(table.inputFiles()[0]))
+        folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop(name))
+        folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
