@@ -74,6 +74,8 @@ def _slots_of(grams: np.ndarray) -> list[np.ndarray]:
 
 def build_filter(grams: np.ndarray, members: np.ndarray, languages: list[str]) -> LanguageFilter:
     """A filter of ``grams``; ``members`` has a row for each and a true value for each of its languages."""
+    if not languages:
+        return LanguageFilter([], np.zeros((SLOTS, 1), np.uint8), np.zeros(0))
     bits = np.packbits(members, axis=1, bitorder="little")
     slots = np.zeros((SLOTS, max(bits.shape[1], 1)), np.uint8)
     for at in _slots_of(grams):

@@ -202,3 +202,18 @@ def test_base_score_counts_every_word(spark, head_words):
     expected = sum(np.log10((c + 0.5) / (7 + 0.5 * 5)) for c in (2, 0, 2))
     assert found.loc[2, "base_score"] == pytest.approx(expected)
     assert found.loc[2, ["n_tokens", "n_known", "train_tokens"]].tolist() == [3, 2, 7]
+
+
+def test_languages_without_labelled_texts(spark):
+    schema = "doc_id long, text string, lang string, score double, lang_pred string"
+    for rows in ([], [(1, "Ein Text", None, 1.0, "x"), (2, None, "de", 1.0, "x")]):
+        docs = spark.createDataFrame(rows, schema)
+        found = language_id.identify_languages(docs.select("doc_id", "text"), language_id.learn_languages(docs)).collect()
+        assert [(r["doc_id"], r["lang_pred"], r["score"]) for r in found] == [(r[0], "und", 0.0) for r in rows]
+        assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+
+
+def test_language_stage_keeps_the_columns_of_documents(spark):
+    rows = [(k, "the words of this text " * 5 if k % 2 else "die Worte dieses Textes " * 5, "en" if k % 2 else "de", -7.0, "mine") for k in range(40)]
+    docs = spark.createDataFrame([*rows, (90, "12 34", "en", -7.0, "mine")], "doc_id long, text string, lang string, score double, lang_pred string")
+    assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, "").collect())) == rows
