@@ -34,10 +34,16 @@ def _given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in none of the labelled languages."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
+    """Drop texts without letters and texts in none of the labelled languages.
+
+    Without any labelled text there are no languages to compare with, and all documents stay.
+    """
+    languages = language_id.learn_languages(docs)
+    if not languages.languages:
+        return docs
+    found = language_id.identify_languages(docs.select("text", F.struct("*").alias("row")), languages)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select(*docs.columns)
+    return found.filter(known).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
