@@ -3,6 +3,7 @@
 ``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``.
 """
 
+import datetime
 import os
 import sys
 import tempfile
@@ -74,6 +75,8 @@ def _naive(df):
     for c in df.columns:
         if isinstance(df[c].dtype, pd.DatetimeTZDtype):
             df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        elif isinstance(df[c].dropna().head(1).squeeze(), datetime.date):
+            df[c] = pd.to_datetime(df[c])
         if str(df[c].dtype).startswith("datetime64"):
             df[c] = df[c].astype("datetime64[us]")
     return df
