@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tallymat.llm.components import connected_components
 from tallymat.llm.store import discard, small_batches, stored
 
-BANDS = 40
-ROWS = 5
+BANDS = 42
+ROWS = 7
 # Members of a bucket that are compared with as many others in one block.
 BLOCK = 256
 # Bands choose their buckets' centres in this many different orders.
