@@ -41,6 +41,16 @@ SELECT window_start, rank::INTEGER AS rank, word, cnt FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word) AS rank FROM c)
 WHERE rank <= 10"""
 
+STREAM_TOP_WORDS_PER_HOUR_PUBLISHED_SQL = _FEED + r"""
+, hours AS (SELECT seq, date_trunc('hour', event_time) AS window_start, first_arrival::DATE AS day, line FROM msgs),
+touched AS (SELECT DISTINCT day AS batch_day, window_start FROM hours),
+w AS (SELECT window_start, day, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM hours),
+c AS (SELECT batch_day, window_start, word, count(*)::BIGINT AS cnt
+      FROM touched JOIN w USING (window_start) WHERE day <= batch_day GROUP BY ALL)
+SELECT batch_day, window_start, rank::INTEGER AS rank, word, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_day, window_start ORDER BY cnt DESC, word) AS rank FROM c)
+WHERE rank <= 10"""
+
 STREAM_FILE_WORD_COUNT_SQL = r"""
 WITH files AS (SELECT DISTINCT ON (file_id) file_id, body FROM text_files)
 SELECT word, count(*)::BIGINT AS cnt
