@@ -24,8 +24,9 @@ from tallymat.operators.text import line_token_counts, tokens_by_offset, word_co
 from tallymat.sources.cells import read_matrix_cells
 from tallymat.sources.counts import read_counts, write_counts
 from tallymat.sources.generator import generate_matrix_pair
+from tallymat.sources.line_offsets import read_lines_with_offsets
 from tallymat.sources.sinks import cell_line, tagged_cell_line, write_key_value_text, write_lines
-from tallymat.sources.text import read_line_offsets_split, read_lines, read_lines_with_offsets
+from tallymat.sources.text import read_lines
 
 SCHEMA = "problem_id long, m long, n long, p long, row_groups int, col_groups int, seed long"
 
@@ -65,13 +66,9 @@ def word_histogram_sorted_by_frequency(
     return ranked
 
 
-def tokens_by_line_offset_files(spark: SparkSession, src: str, out: str, split_files: bool = False) -> DataFrame:
-    """``offset<TAB>tokens`` lines: tokens of all lines starting at each byte offset, offsets as text.
-
-    ``split_files`` reads large files split by split instead of whole.
-    """
-    lines = read_line_offsets_split(spark, src) if split_files else read_lines_with_offsets(spark, src)
-    counts = tokens_by_offset(line_token_counts(lines))
+def tokens_by_line_offset_files(spark: SparkSession, src: str, out: str) -> DataFrame:
+    """``offset<TAB>tokens`` lines: tokens of all lines starting at each byte offset, offsets as text."""
+    counts = tokens_by_offset(line_token_counts(read_lines_with_offsets(spark, src)))
     ranked = with_position(counts, [order_key_text("byte_offset")])
     write_key_value_text(ranked, out, "byte_offset", "n_tokens")
     return ranked

@@ -1,12 +1,10 @@
-"""Text file sources: lines of a file or folder, with or without byte offsets."""
+"""Text file sources: the lines or whole texts of the files in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymat.operators.text import file_lines
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``line`` per line of every file under ``path``; LF, CRLF and CR end a line.
@@ -19,31 +17,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``file_path, body`` (the whole file as text)."""
     return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_path"), F.col("value").alias("body")
-    )
-
-
-def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, line_no, byte_offset, line`` for every line of every file under ``path``.
-
-    Each file is read whole so that offsets count the bytes of its earlier
-    lines and line ends; a file must fit in one task's memory.
-    """
-    return file_lines(read_files(spark, path), "file_path", "body")
-
-
-def read_line_offsets_split(spark: SparkSession, path: str) -> DataFrame:
-    """``byte_offset, line`` for every line under ``path``, read split by split.
-
-    Hadoop's line reader gives each line's starting byte in its file as the
-    record key and handles lines that cross split boundaries, so files of any
-    size are read by many tasks.  Records pass through Python on the way in,
-    and the file a line came from is not kept.
-    """
-    pairs = spark.sparkContext.newAPIHadoopFile(
-        path,
-        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")
     )
-    return spark.createDataFrame(pairs.map(lambda kv: (int(kv[0]), kv[1])), "byte_offset long, line string")

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from tallymat.operators.text import file_lines
 from tallymat.plans import file_jobs
+from tallymat.sources.line_offsets import read_lines_with_offsets
+from tallymat.sources.text import read_files
 
 
 def write(folder, name, text):
@@ -43,11 +46,28 @@ def test_offsets_job(spark, fresh_dir):
     write(src, "mat2", "3 4 5\n1 2 7\n6 8 9\n")
     file_jobs.tokens_by_line_offset_files(spark, src, os.path.join(fresh_dir, "out"))
     assert read_parts(os.path.join(fresh_dir, "out")) == ["0\t6", "12\t6", "6\t6"]
-    write(src, "odd", "é b\r\n\nc\rd e f")
-    whole = file_jobs.tokens_by_line_offset_files(spark, src, os.path.join(fresh_dir, "whole"))
-    split = file_jobs.tokens_by_line_offset_files(spark, src, os.path.join(fresh_dir, "split"), split_files=True)
-    assert read_parts(os.path.join(fresh_dir, "whole")) == read_parts(os.path.join(fresh_dir, "split"))
-    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
+
+
+def test_offsets_in_split_files_match_whole_files(spark, fresh_dir):
+    """Made-up files with every line end, cut into blocks of 2 KB."""
+    src = os.path.join(fresh_dir, "in")
+    line = lambda k: f"é{k} " * (k % 7)
+    for name, end in {"lf": "\n", "crlf": "\r\n", "cr": "\r", "mixed": "\r\n\r\r\n\n"}.items():
+        write(src, name, "".join(line(k) + end for k in range(900)))
+        write(src, f"{name} open", "\ufeff" + end.join(line(k) for k in range(900)) + "z")
+        write(src, f"{name} marked", "\ufeff" + end + "a" + end)
+    write(src, "empty", "")
+    write(src, "one", "é b\r\n\nc\rd e f")
+    expected = file_lines(read_files(spark, src), "file_path", "body").collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        found = read_lines_with_offsets(spark, src)
+        assert found.rdd.getNumPartitions() > 30
+        found = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r) for r in found) == sorted(tuple(r) for r in expected)
 
 
 def test_multiply_jobs(spark, fresh_dir):
