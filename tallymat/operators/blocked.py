@@ -6,81 +6,95 @@ cells to the K tiles of their column band; one group per tile hands both
 panels to one Arrow-batched Python function that fills two dense panels and
 multiplies them.  This is the right plan for dense operands: the shuffle
 carries ``m*n*L + n*p*K`` cells instead of the ``m*n*p`` products of a join.
-Memory per task is ``(rows + cols) * n + rows * cols`` values; choose the
-grid with :func:`~tallymat.operators.matrix.tile_bands` so a tile fits.  Cells travel as arrays
-per operand row or column, so the Python side receives few, wide rows.
+The inner index is cut into bands too: a tile takes them one after the other, in
+ascending order, and adds each to its running sums.  Memory per task is the
+output tile and two panels of at most ``PANEL_VALUES`` values, however large n is; choose the
+grid with :func:`~tallymat.operators.matrix.tile_bands` so the tile fits.  Cells travel as arrays
+per operand row or column and band, so the Python side receives few, wide rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymat.operators import matrix
+
+# Output cells that leave a tile in one table.
+CELLS_AT_ONCE = 500_000
 TILE_SCHEMA = "problem_id long, i long, j long, v double"
 
 
-def _multiply_tile(key, vectors):
-    """Dense product of one tile; ``key`` is (problem_id, row_tile, col_tile).
+def _add_band(tile: np.ndarray, paired: np.ndarray | None, side: np.ndarray, line: np.ndarray, ks: np.ndarray, vs: np.ndarray, width: int) -> None:
+    """Add one band of inner indices to ``tile``, and to ``paired`` the cells where it pairs an A with a B cell.
 
-    ``vectors`` holds the tile's A rows (``side`` 0, ``x`` = row i) and B
-    columns (``side`` 1, ``x`` = column j), each as arrays of inner indices
-    ``ks`` and values ``vs``.  Like a join, it adds a term only where both cells are
-    present, so an infinite value meets no absent zero.
+    The arrays hold the band's cells: their operand (0 or 1), line in the tile, inner index in the band and
+    value.  Like a join, this adds a term only where both cells are present, so an infinite value meets no absent zero.
     """
-    m, n, p = int(vectors["m"].iat[0]), int(vectors["n"].iat[0]), int(vectors["p"].iat[0])
-    rb, cb = int(vectors["rb"].iat[0]), int(vectors["cb"].iat[0])
-    pid, r, c = int(key[0]), int(key[1]), int(key[2])
-    r0, c0 = r * rb, c * cb
-    rows, cols = max(0, min(rb, m - r0)), max(0, min(cb, p - c0))
-    if rows == 0 or cols == 0:
-        return pd.DataFrame({"problem_id": [], "i": [], "j": [], "v": []})
-    pairs_only = bool(vectors["pairs_only"].iat[0])
-    float32 = bool(vectors["float32"].iat[0])
-    panel_a = np.zeros((rows, n), dtype=np.float32 if float32 else np.float64)
-    panel_b = np.zeros((n, cols), dtype=np.float32 if float32 else np.float64)
-    seen_a = np.zeros((rows, n), dtype=np.float32)
-    seen_b = np.zeros((n, cols), dtype=np.float32)
-    for side, panel, seen, origin in ((0, panel_a, seen_a, r0), (1, panel_b, seen_b, c0)):
-        part = vectors[vectors["side"].to_numpy() == side]
-        if len(part) == 0:
-            continue
-        lengths = part["ks"].map(len).to_numpy()
-        at = np.repeat(part["x"].to_numpy() - origin, lengths)
-        ks = np.concatenate(part["ks"].to_numpy()).astype(np.int64)
-        vs = np.concatenate(part["vs"].to_numpy()).astype(np.float64)
-        cells = (at, ks) if side == 0 else (ks, at)
-        panel[cells] = vs
-        seen[cells] = 1.0
-    finite = np.isfinite(panel_a).all() and np.isfinite(panel_b).all()
-    if float32 or not finite:
-        # Sum terms from 0 in ascending k, rounded to 32 bits for float32; absent pairs add an exact 0.
-        tile = np.zeros((rows, cols), dtype=panel_a.dtype)
-        with np.errstate(invalid="ignore", over="ignore"):
-            for k in range(n):
-                terms = np.multiply.outer(panel_a[:, k], panel_b[k, :])
-                if not finite:
-                    terms[np.multiply.outer(seen_a[:, k], seen_b[k, :]) == 0] = 0
-                tile += terms
-        tile = tile.astype(np.float64)
-    else:
-        tile = panel_a @ panel_b
-    ii, jj = np.meshgrid(np.arange(rows, dtype=np.int64) + r0, np.arange(cols, dtype=np.int64) + c0, indexing="ij")
-    keep = (seen_a @ seen_b > 0).ravel() if pairs_only else slice(None)
-    return pd.DataFrame(
-        {"problem_id": np.int64(pid), "i": ii.ravel()[keep], "j": jj.ravel()[keep], "v": tile.ravel()[keep]}
-    )
+    shapes = (tile.shape[0], width), (tile.shape[1], width)
+    panels, seen = [np.zeros(x, tile.dtype) for x in shapes], [np.zeros(x, np.float32) for x in shapes]
+    for k in (0, 1):
+        cells = line[side == k], ks[side == k]
+        panels[k][cells], seen[k][cells] = vs[side == k], 1
+    if paired is not None:
+        paired |= seen[0] @ seen[1].T > 0
+    finite = all(np.isfinite(panel).all() for panel in panels)
+    if finite and tile.dtype == np.float64:
+        tile += panels[0] @ panels[1].T
+        return
+    # Terms in ascending inner index, rounded to 32 bits for float32; absent pairs add an exact 0.
+    with np.errstate(invalid="ignore", over="ignore"):
+        for k in range(width):
+            terms = np.multiply.outer(panels[0][:, k], panels[1][:, k])
+            if not finite:
+                terms[np.multiply.outer(seen[0][:, k], seen[1][:, k]) == 0] = 0
+            tile += terms
 
 
-def _vectors(cells: DataFrame, line: str) -> DataFrame:
-    """One row per operand line (an A row or a B column): arrays of inner indices and values."""
-    return cells.groupBy("problem_id", line).agg(F.collect_list(F.struct("k", "v")).alias("kv")).select(
-        "problem_id",
-        F.col(line).alias("x"),
-        F.col("kv.k").alias("ks"),
-        F.col("kv.v").alias("vs"),
-    )
+class _Tile:
+    """An output tile that takes its bands of inner indices one after the other."""
+
+    def __init__(self, row, pairs_only: bool, float32: bool):
+        self.pid, self.r0, self.c0, self.width = row.problem_id, row.rt * row.rb, row.ct * row.cb, row.kb
+        shape = max(0, min(row.rb, row.m - self.r0)), max(0, min(row.cb, row.p - self.c0))
+        self.values = np.zeros(shape, np.float32 if float32 else np.float64)
+        self.paired = np.zeros(shape, bool) if pairs_only else None
+        self.held: list[pd.DataFrame] = []
+
+    def finish_band(self) -> None:
+        lines = pd.concat(self.held)
+        self.held = []
+        if self.values.size:
+            lengths = lines["ks"].map(len).to_numpy()
+            side = np.repeat(lines["side"].to_numpy(), lengths)
+            line = np.repeat(lines["x"].to_numpy(), lengths) - np.where(side == 0, self.r0, self.c0)
+            ks, vs = (np.concatenate(lines[c].to_numpy()) for c in ("ks", "vs"))
+            _add_band(self.values, self.paired, side, line, ks.astype(np.int64), vs.astype(np.float64), self.width)
+
+    def cells(self) -> Iterator[pd.DataFrame]:
+        rows_at_once = max(1, CELLS_AT_ONCE // max(self.values.shape[1], 1))
+        for at in range(0, self.values.shape[0], rows_at_once):
+            values = self.values[at : at + rows_at_once]
+            keep = np.ones(values.shape, bool) if self.paired is None else self.paired[at : at + rows_at_once]
+            i, j = np.nonzero(keep)
+            yield pd.DataFrame(
+                {"problem_id": np.int64(self.pid), "i": i + self.r0 + at, "j": j + self.c0, "v": values[keep].astype(np.float64)}
+            )
+
+
+def _vectors(cells: DataFrame, line: str, grid: DataFrame) -> DataFrame:
+    """One row per operand line (an A row or a B column) and inner band: inner indices in the band, and values.
+
+    No array is longer than a band, however long a line is.
+    """
+    kb = grid.select("problem_id", "kb")
+    return cells.join(kb, "problem_id").groupBy("problem_id", line, F.expr("k div kb").alias("kt")).agg(
+        F.collect_list(F.struct((F.col("k") % F.col("kb")).alias("k"), "v")).alias("kv")
+    ).select("problem_id", F.col(line).alias("x"), "kt", F.col("kv.k").alias("ks"), F.col("kv.v").alias("vs"))
 
 
 def matmul_blocked(
@@ -98,11 +112,13 @@ def matmul_blocked(
     cell per coordinate, absent cells 0).  ``grid``: ``problem_id, m, n, p,
     row_bands, col_bands, rb, cb`` as :func:`~tallymat.operators.matrix.problem_shapes`
     gives, with ``rb = ceil(m / row_bands)`` and ``cb = ceil(p / col_bands)``.
-    Cells are first gathered into A rows and B columns (arrays bounded by n),
-    so a tile's group holds ``rows + cols`` array rows, not every cell.
+    Cells are first gathered into A rows and B columns, cut at the bands of inner
+    indices, so a tile receives ``rows + cols`` array rows for each band, not every cell.
     """
-    shape_cols = ["m", "n", "p", "rb", "cb", F.lit(pairs_only).alias("pairs_only"), F.lit(float32).alias("float32")]
-    ga = _vectors(a, "i").join(grid, "problem_id").select(
+    inner_band = F.greatest(F.lit(1), F.floor(F.lit(matrix.PANEL_VALUES) / F.greatest("rb", "cb")))
+    grid = grid.withColumn("kb", F.least(F.greatest(F.col("n"), F.lit(1)), inner_band).cast("long"))
+    shape_cols = ["kt", "m", "p", "rb", "cb", "kb"]
+    ga = _vectors(a, "i", grid).join(grid, "problem_id").select(
         "problem_id",
         F.expr("x div rb").alias("rt"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("col_bands") - 1)).alias("ct"),
@@ -112,7 +128,7 @@ def matmul_blocked(
         "vs",
         *shape_cols,
     )
-    gb = _vectors(b, "j").join(grid, "problem_id").select(
+    gb = _vectors(b, "j", grid).join(grid, "problem_id").select(
         "problem_id",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_bands") - 1)).alias("rt"),
         F.expr("x div cb").alias("ct"),
@@ -125,4 +141,21 @@ def matmul_blocked(
     # Operand rows are few but stand for much work, so adaptive execution must not merge their partitions.
     partitions = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vectors = ga.unionByName(gb).repartition(partitions, "problem_id", "rt", "ct")
-    return vectors.groupBy("problem_id", "rt", "ct").applyInPandas(_multiply_tile, TILE_SCHEMA)
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, tile = None, None
+        for batch in batches:
+            for key, lines in batch.groupby(["problem_id", "rt", "ct", "kt"]):
+                if tile and key != at:
+                    tile.finish_band()
+                if tile and key[:3] != at[:3]:
+                    yield from tile.cells()
+                    tile = None
+                tile = tile or _Tile(lines.iloc[0], pairs_only, float32)
+                tile.held.append(lines)
+                at = key
+        if tile:
+            tile.finish_band()
+            yield from tile.cells()
+
+    return vectors.sortWithinPartitions("problem_id", "rt", "ct", "kt").mapInPandas(multiply, TILE_SCHEMA)

@@ -445,6 +445,8 @@ def tiled_product(
 DENSE_SPEEDUP = 100
 # Values that each operand panel and the output of one tile may hold (8 bytes each).
 PANEL_VALUES = 4_000_000
+# Operand rows or columns of a tile at least, so that a long inner index doesn't copy each of them to very many tiles.
+LEAST_LINES = 64
 # Below this many dense-equivalent terms (10^7 join terms) a join is quicker than starting tiles in Python.
 # Both give the same cells and values, so this only picks the plan.
 TILE_MIN_TERMS = 1_000_000_000
@@ -455,11 +457,11 @@ MOST_TERMS = (1 << 63) - 1
 def tile_bands() -> tuple[Column, Column]:
     """Row and column bands of a shape ``m, n, p`` whose tiles stay within memory.
 
-    Both operand panels and the output tile hold at most ``PANEL_VALUES`` values
-    as long as one operand row does.
+    The output tile holds at most ``PANEL_VALUES`` values, and so do both operand panels as long as
+    ``LEAST_LINES`` operand rows do.  Beyond that, tiles take the inner index in bands.
     """
     panel = F.lit(PANEL_VALUES) / F.greatest(F.col("n"), F.lit(1))
-    lines = F.greatest(F.lit(1), F.floor(F.least(panel, F.lit(math.sqrt(PANEL_VALUES)))))
+    lines = F.greatest(F.lit(LEAST_LINES), F.floor(F.least(panel, F.lit(math.sqrt(PANEL_VALUES)))))
 
     def bands(size: str) -> Column:
         return F.greatest(F.lit(1), F.ceil(F.col(size) / lines)).cast("long")
@@ -473,7 +475,7 @@ def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) ->
     ``join_terms`` (``sum_k`` A cells in column k times B cells in row k) is
     the exact number of products a join computes; ``dense_terms = m*n*p``.
     ``method`` is ``tiles`` when ``join_terms * DENSE_SPEEDUP`` exceeds ``dense_terms``
-    and reaches ``TILE_MIN_TERMS``, and an operand row fits a panel, else ``join``;
+    and reaches ``TILE_MIN_TERMS``, else ``join``;
     ``row_bands``/``col_bands`` are those of :func:`tile_bands`.  Only per-index and per-problem counts are built.
     """
     row_bands, col_bands = tile_bands()
@@ -497,14 +499,13 @@ def method_advice(merged: DataFrame, valid_ids: DataFrame, shapes: DataFrame) ->
             F.coalesce("join_terms", F.lit(0)).cast("long").alias("join_terms"),
             # Declared shapes may be so large that the product of the three passes 64 bits.
             F.coalesce(F.try_multiply(F.try_multiply("m", "n"), F.col("p")), F.lit(MOST_TERMS)).alias("dense_terms"),
-            (F.col("n") <= PANEL_VALUES).alias("_fits"),
             row_bands.alias("row_bands"),
             col_bands.alias("col_bands"),
         )
     )
     equivalent = F.col("join_terms").cast("double") * DENSE_SPEEDUP
     dense = (equivalent > F.col("dense_terms")) & (equivalent >= TILE_MIN_TERMS)
-    method = F.when(dense & F.col("_fits"), "tiles").otherwise("join")
+    method = F.when(dense, "tiles").otherwise("join")
     return out.select(
         "problem_id", "n_cells_a", "n_cells_b", "join_terms", "dense_terms", method.alias("method"), "row_bands", "col_bands"
     )

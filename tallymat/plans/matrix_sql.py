@@ -232,8 +232,7 @@ counts AS (SELECT problem_id, count(*) FILTER (WHERE tag = '0') AS na, count(*)
 SELECT v.problem_id, coalesce(na, 0)::BIGINT AS n_cells_a, coalesce(nb, 0)::BIGINT AS n_cells_b,
        coalesce(join_terms, 0)::BIGINT AS join_terms, (s.m * s.n * s.p)::BIGINT AS dense_terms,
        CASE WHEN coalesce(join_terms, 0) * 100 > s.m * s.n * s.p AND coalesce(join_terms, 0) * 100 >= 1000000000
-                 AND s.n <= 4000000
             THEN 'tiles' ELSE 'join' END AS method,
-       greatest(1, ceil(s.m / greatest(1, floor(least(2000, 4000000 / s.n)))))::BIGINT AS row_bands,
-       greatest(1, ceil(s.p / greatest(1, floor(least(2000, 4000000 / s.n)))))::BIGINT AS col_bands
+       greatest(1, ceil(s.m / greatest(64, floor(least(2000, 4000000 / s.n)))))::BIGINT AS row_bands,
+       greatest(1, ceil(s.p / greatest(64, floor(least(2000, 4000000 / s.n)))))::BIGINT AS col_bands
 FROM valid v JOIN shapes s USING (problem_id) LEFT JOIN counts USING (problem_id) LEFT JOIN terms USING (problem_id)"""

@@ -285,13 +285,36 @@ def test_export_writes_every_product_cell(spark, small_dir, fresh_dir):
 
 
 def test_tile_bands_bound_panels_and_output(spark):
-    from tallymat.operators.matrix import PANEL_VALUES, tile_bands
+    from tallymat.operators.matrix import LEAST_LINES, PANEL_VALUES, tile_bands
 
     sizes = [(20_000, 100, 20_000), (3_000_000, 3_000_000, 3_000_000), (1, 4_000_000, 1), (5, 5, 5)]
     shapes = spark.createDataFrame(sizes, "m long, n long, p long")
     for r in shapes.select("*", *(c.alias(x) for c, x in zip(tile_bands(), ("rows", "cols")))).collect():
         rb, cb = -(-r.m // r.rows), -(-r.p // r.cols)
-        assert rb * cb <= PANEL_VALUES and max(rb, cb) * r.n <= PANEL_VALUES, r
+        assert rb * cb <= PANEL_VALUES and (max(rb, cb) * r.n <= PANEL_VALUES or max(rb, cb) <= LEAST_LINES), r
+
+
+def test_long_inner_dimension_is_multiplied_in_bands(spark, monkeypatch):
+    import tallymat.operators.matrix as mx
+    from tallymat.operators import blocked
+
+    rng = np.random.default_rng(11)
+    a, b = rng.integers(0, 9, (5, 203)).astype(float), rng.integers(0, 9, (203, 4)).astype(float)
+    merged = merge_duplicate_cells(spark.createDataFrame(cells_of(a.tolist(), b.tolist()), CELLS))
+    left, right = left_operand(merged), right_operand(merged)
+    shapes = problem_shapes(spark.createDataFrame([(1, 5, 203, 4, 2, 1, None)], PROBLEMS))
+    monkeypatch.setattr(mx, "PANEL_VALUES", 40)
+    assert blocked._vectors(left, "i", shapes.withColumn("kb", F.lit(10))).agg(F.max(F.size("ks"))).first()[0] == 10
+    whole = a @ b
+    for float32 in (False, True):
+        found = grid(matmul_blocked(left, right, shapes, float32=float32).collect())
+        assert found == {(i, j): whole[i, j] for i in range(5) for j in range(4)}
+    # 32-bit sums go on from one band to the next: 16777216 absorbs each later 1.
+    a = np.ones((1, 203))
+    a[0, 0] = 16777216
+    ones = merge_duplicate_cells(spark.createDataFrame(cells_of(a.tolist(), np.ones((203, 1)).tolist()), CELLS))
+    shapes = problem_shapes(spark.createDataFrame([(1, 1, 203, 1, None, None, None)], PROBLEMS))
+    assert [r.v for r in matmul_blocked(left_operand(ones), right_operand(ones), shapes, float32=True).collect()] == [16777216.0]
 
 
 def test_tiles_and_join_agree_on_infinite_values(spark):
