@@ -9,7 +9,7 @@ failures write ``problem_id, reason`` rows to ``<out>/failures``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymat.operators.blocked import matmul_blocked
@@ -191,6 +191,17 @@ def multiply_stored_problems(spark: SparkSession, data_dir: str, out_dir: str |
     return _stored(sp.product(), f"{out}/product")
 
 
+def top_matches_per_row(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every row of each stored problem's A, the ``k`` columns of its product with the highest values.
+
+    Ties go to the first column.  Each task keeps only the best ``k`` cells of a
+    row before the shuffle, so the product itself is neither stored nor moved whole.
+    """
+    best = Window.partitionBy("problem_id", "i").orderBy(F.col("v").desc(), F.col("j"))
+    ranked = StoredProblems(spark, data_dir).product().withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("problem_id", "i", "rank", "j", "v")
+
+
 def hot_problem_skew_product(
     spark: SparkSession, data_dir: str, problem_id: int = HOT_PROBLEM, out_dir: str | None = None
 ) -> DataFrame:

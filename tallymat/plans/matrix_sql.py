@@ -66,6 +66,10 @@ WHERE pr.input_format = 'table'"""
 
 MULTIPLY_STORED_PROBLEMS_SQL = _STORED + "SELECT problem_id, i, j, v FROM prod"
 
+TOP_MATCHES_PER_ROW_SQL = _STORED + """
+SELECT problem_id, i, rank::INTEGER AS rank, j, v
+FROM (SELECT *, row_number() OVER (PARTITION BY problem_id, i ORDER BY v DESC, j) AS rank FROM prod) WHERE rank <= 10"""
+
 HOT_PROBLEM_SKEW_PRODUCT_SQL = _STORED + "SELECT i, j, v FROM prod WHERE problem_id = 777"
 
 OPERAND_ROW_COL_SUMS_SQL = _STORED + """
