@@ -117,17 +117,20 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     classes = signed.filter("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("node"))
     classes = stored(classes, "set-classes")
     single = signed.join(classes.filter("node is not null").select("a", "b", F.col("node").alias("doc_id")), ["a", "b", "doc_id"], "left_semi")
+    single = stored(single.select("doc_id", "n_shingles", "bands"), "single-sets")
     members = single.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
     members = members.withColumn("order", F.xxhash64("node", F.col("band") % ORDERS))
     centres = members.groupBy("key").agg(
         F.min(F.struct("order", "node", "size")).alias("first"), F.min("node").alias("least"), F.max("node").alias("most")
     ).filter("least < most").select("key", F.col("first.node").alias("centre"), F.col("first.size").alias("centre_size"))
+    # Most buckets hold one member; only the rest is looked at from here on.
+    shared = stored(members.join(centres, "key").select("key", "node", "size", "centre", "centre_size"), "shared-buckets")
     # The smaller set can't share more than all of itself.
     alike = 100 * F.least("size", "centre_size") >= percent * F.greatest("size", "centre_size")
-    pairs = members.join(centres, "key").filter("node != centre").filter(alike).select("node", "centre").distinct()
+    pairs = shared.filter("node != centre").filter(alike).select("node", "centre").distinct()
     links = confirm(stored(pairs, "candidates"), docs, words, percent)
     found = stored(connected_components(links), "groups")
-    missed = missed_links(members, found, docs, words, percent)
+    missed = missed_links(shared, found, docs, words, percent)
     found = connected_components(found.toDF("a", "b").union(missed))
     named = classes.join(found, "node", "left").select("a", "b", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
