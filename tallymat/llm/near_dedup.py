@@ -150,7 +150,9 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
         ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*sets, np.empty(0, np.int64)]))
 
-    rows = docs.select("doc_id", "text").join(wanted.distinct(), "doc_id", "left_semi")
+    # Once stored, the ids' size is known before the join is planned, so that few of them don't shuffle all texts.
+    ids = stored(wanted.distinct(), "wanted-ids")
+    rows = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     return stored(rows.select("doc_id", whole_set("text").alias("set")), "sets")
 
 
