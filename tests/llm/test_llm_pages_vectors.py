@@ -1,6 +1,8 @@
 """Page text and vector search, on small rows that the tests make up."""
 
 import os
+import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -20,6 +22,52 @@ def test_main_text_of_a_page(spark, small_dir):
     assert found == {1: "Title The first&best paragraph. A second one.", 2: "", 3: "", 4: ""}
 
 
+# Invented words; the pages hold no real text.
+_WORDS = "lorin sate mivel the orda keth and bruno sil of parade went nuver ti lake some gorin ash were under".split()
+
+
+def _sentences(r: random.Random, least: int, most: int) -> str:
+    words = [r.choice(_WORDS) for _ in range(r.randint(least, most))]
+    return " ".join(words).capitalize() + "."
+
+
+def unknown_page(r: random.Random) -> tuple[str, str]:
+    """A page made up for tests, whose class names say nothing: a menu, perhaps a notice, an article, comments and a footer, and the article's text."""
+    name = lambda: "".join(r.choices("bcdfgklmnprstvxz", k=r.randint(3, 7)))
+    box = lambda inside: f'<div class="{name()}-{name()}">{inside}</div>'
+    article = [_sentences(r, 3, 8), *(_sentences(r, 20, 70) for _ in range(r.randint(3, 9)))]
+    menu = "".join(f'<li><a href="/{name()}">{r.choice(_WORDS)}</a></li>' for _ in range(r.randint(3, 8)))
+    page = box(f"<ul>{menu}</ul>")
+    if r.random() < 0.5:
+        page += box(f"<p>{_sentences(r, 4, 12)}</p>")
+    page += box(f"<h1>{article[0]}</h1>" + "".join(f"<p>{p}</p>" for p in article[1:]))
+    page += box("".join(box(f"<p>{_sentences(r, 4, 25)}</p>") for _ in range(r.randint(1, 5))))
+    page += box(f"<p>{_sentences(r, 3, 8)}</p>")
+    return f"<html><body>{page}</body></html>", " ".join(article)
+
+
+def test_main_text_of_pages_with_unknown_names(spark, small_dir):
+    weights = page_text.learn_labeller(spark.read.parquet(os.path.join(small_dir, "pages.parquet")))
+    r = random.Random(7)
+    made = [unknown_page(r) for _ in range(40)]
+    pages = spark.createDataFrame([(k, page) for k, (page, _) in enumerate(made)], "page_id long, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(pages, weights).collect()}
+    assert found == {k: text for k, (_, text) in enumerate(made)}
+
+
+def test_no_rows_when_there_are_no_pages(spark):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert page_text.extract_text(none, page_text.learn_labeller(none)).count() == 0
+
+
+def test_tags_that_never_end():
+    for tail in ("<a ", "<a \"'", "<! ", "<b '>"):
+        start = time.monotonic()
+        assert page_text.page_blocks("<p>Shown</p>" + tail * 50_000)[0] == (("p",), "Shown")
+        assert time.monotonic() - start < 5
+    assert page_text.page_blocks('<p title="a>b">One</p><p title="open>Two</p><p>Three</p>') == [(("p",), "One"), (("p",), "Two"), (("p",), "Three")]
+
+
 def test_scripts_end_at_their_own_closing_tag():
     scripts = ["for(i=0;i<n;i++){f(i)}", "a<b", 'x="it\'s <b', "<!-- w('<script>a<b</script>') -->", "<!-- old", "if(a<!--b)c"]
     for script in scripts:
@@ -37,8 +85,7 @@ def test_every_word_of_a_block_counts():
 
 
 def test_top_k_matches_brute_force(spark):
-    random = np.random.default_rng(5)
-    x = random.normal(size=(400, 8)).round(1)
+    x = np.random.default_rng(5).normal(size=(400, 8)).round(1)
     x[50:90] = x[50]
     rows = [(k, v.tolist()) for k, v in enumerate(x)]
     odd = [(1000, None), (1001, []), (1002, [None] * 8), (1003, [float("nan")] * 8), (1004, [1.0]), (None, [1.0] * 8)]
