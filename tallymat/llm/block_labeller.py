@@ -59,7 +59,7 @@ def label(pages: list[np.ndarray], weights: dict[str, np.ndarray]) -> list[np.nd
     return [1 / (1 + np.exp(-np.clip(score[: len(p), k], -30, 30))) for k, p in enumerate(pages)]
 
 
-def train(pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 8, batch: int = 32, rate: float = 0.02) -> dict[str, np.ndarray]:
+def train(pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 12, batch: int = 32, rate: float = 0.02) -> dict[str, np.ndarray]:
     """Fit the weights to labelled pages with Adam; the same pages always give the same weights."""
     random, features = np.random.default_rng(1), pages[0].shape[1]
     size = features + HIDDEN + 1

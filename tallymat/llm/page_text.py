@@ -291,8 +291,9 @@ class _Composer:
         self.truth: list[bool] = []
         # The share of elements without a telling name.
         self.nameless = self.pick([0.0, 0.0, 0.3, 1.0, 1.0])
-        page = "".join(self.around() for _ in range(self.random.integers(0, 4))) + self.article()
-        page += "".join(self.around() for _ in range(self.random.integers(0, 4)))
+        some = lambda least: "".join(self.around() for _ in range(self.random.integers(least, 4)))
+        # Pages without an article have telling names: by shape alone, their largest part could be one.
+        page = some(1) if not self.nameless and self.random.random() < 0.3 else some(0) + self.article() + some(0)
         return f"<body>{f'<div>{page}</div>' if self.random.random() < 0.3 else page}</body>", self.truth
 
 
