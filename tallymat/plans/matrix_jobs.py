@@ -63,14 +63,14 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-class StoredProblems:
-    """Cells, validity and merged operands of the stored problems of one data folder."""
+class OperandProblems:
+    """Validity and merged operands of ``problems`` whose cells are ``cells`` (``problem_id, tag, i, j, v``)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, float32: bool = False):
-        self.cells = load_cells(spark, data_dir)
-        self.problems = load_problems(spark, data_dir)
+    def __init__(self, cells: DataFrame, problems: DataFrame, float32: bool = False):
+        self.cells = cells
+        self.problems = problems
         # Read by every later step, so computed once: one row per problem.
-        ensure_checkpoint_dir(spark)
+        ensure_checkpoint_dir(cells.sparkSession)
         self.status = problem_status(self.cells, self.problems).checkpoint()
         # One row per problem: broadcast so the cells are never shuffled by problem.
         valid_ids = per_problem(self.status.where("valid").select("problem_id"), self.problems)
@@ -126,6 +126,13 @@ class StoredProblems:
         _write_failures(self.status, f"{out}/failures")
 
 
+class StoredProblems(OperandProblems):
+    """The stored problems of one data folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, float32: bool = False):
+        super().__init__(load_cells(spark, data_dir), load_problems(spark, data_dir), float32)
+
+
 # ---------------------------------------------------------------- routing, tiles, merging, checks
 
 

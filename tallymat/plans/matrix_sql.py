@@ -240,3 +240,17 @@ SELECT v.problem_id, coalesce(na, 0)::BIGINT AS n_cells_a, coalesce(nb, 0)::BIGI
        greatest(1, ceil(s.m / greatest(64, floor(least(2000, 4000000 / s.n)))))::BIGINT AS row_bands,
        greatest(1, ceil(s.p / greatest(64, floor(least(2000, 4000000 / s.n)))))::BIGINT AS col_bands
 FROM valid v JOIN shapes s USING (problem_id) LEFT JOIN counts USING (problem_id) LEFT JOIN terms USING (problem_id)"""
+
+RUN_SUBMITTED_PROBLEMS_SQL = f"""
+WITH kinds AS (SELECT problem_id, input_format = 'text' AS is_text FROM problems),
+failed AS (
+  SELECT true AS is_text, * FROM ({_TEXT} SELECT problem_id FROM bad)
+  UNION ALL SELECT false, * FROM ({_STORED} SELECT problem_id FROM bad)),
+totals AS (
+  SELECT true AS is_text, * FROM ({_TEXT} SELECT problem_id, count(*) AS n_cells, sum(v) AS total FROM prod GROUP BY ALL)
+  UNION ALL SELECT false, * FROM ({_STORED} SELECT problem_id, count(*) AS n_cells, sum(v) AS total FROM prod GROUP BY ALL))
+SELECT k.problem_id, CASE WHEN f.problem_id IS NULL THEN 'done' ELSE 'failed' END AS status,
+       CASE WHEN f.problem_id IS NULL THEN coalesce(t.n_cells, 0) END AS n_cells,
+       CASE WHEN f.problem_id IS NULL THEN coalesce(t.total, 0) END::DOUBLE AS total
+FROM kinds k LEFT JOIN failed f ON f.problem_id = k.problem_id AND f.is_text = k.is_text
+LEFT JOIN totals t ON t.problem_id = k.problem_id AND t.is_text = k.is_text"""
