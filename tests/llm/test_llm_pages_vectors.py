@@ -98,3 +98,14 @@ def test_top_k_matches_brute_force(spark):
         order = [k for k in np.lexsort((np.arange(400), -scores)) if k != q][:5]
         expected |= {(q, rank): (k, int(scores[k])) for rank, k in enumerate(order, 1)}
     assert found == expected
+
+
+def test_search_without_clusters_costs_about_a_matrix_product():
+    x = np.floor(np.random.default_rng(3).normal(size=(20_000, 64)) * 8)
+    ids = np.arange(len(x))
+    began = time.process_time()
+    best = -np.sort(-(x[::10] @ x.T), axis=1)[:, 1:6]
+    plain, began = time.process_time() - began, time.process_time()
+    query, _, score = vector_search.search_block(x[::10], ids[::10], x, ids, 5)
+    assert time.process_time() - began < plain
+    assert (-np.sort(-score[np.argsort(query, kind="stable")].reshape(-1, 5), axis=1) == best).all()
