@@ -4,7 +4,8 @@ For each problem's A (m x n), ``A ~ U V^T`` with U (m x r) orthonormal and
 ``V = A^T U``.  Start from a seeded random ``Omega`` (n x r); ``Y = A Omega``;
 then ``q`` times ``Z = A^T Q``, ``Y = A Z``, orthonormalising after every
 product.  Each product is a sparse join on the shared index and a sum, so
-the work is distributed like any product of this library.  Orthonormalising
+the work is distributed like any product of this library; a row of a factor is one
+array, so its r values travel together.  Orthonormalising
 needs only the r x r Gram matrix of each problem; its inverse square root
 (eigen-decomposition, with tiny eigenvalues dropped so rank-deficient inputs
 work) is computed per problem on that tiny table.  With U orthonormal,
@@ -18,55 +19,47 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from tallymat.operators.matrix import BROADCAST_PROBLEMS
 from tallymat.session import ensure_checkpoint_dir
 
-TRANSFORM_SCHEMA = "problem_id long, c long, c_out long, t double"
+# Transforms of all problems together are broadcast while they hold at most this many values.
+BROADCAST_VALUES = 1_000_000
 
 
-def _transform(pdf: pd.DataFrame) -> pd.DataFrame:
-    """``G^-1/2`` of one problem's Gram matrix (rows c, c2, g), as (c, c_out, t)."""
-    r = int(max(pdf["c"].max(), pdf["c2"].max())) + 1
-    g = np.zeros((r, r))
-    g[pdf["c"].to_numpy(), pdf["c2"].to_numpy()] = pdf["g"].to_numpy()
-    lam, vec = np.linalg.eigh((g + g.T) / 2)
-    keep = lam > max(lam.max(), 0.0) * 1e-12
-    scale = np.where(keep, 1.0 / np.sqrt(np.where(keep, lam, 1.0)), 0.0)
-    t = vec * scale[None, :]
-    cc, oo = np.meshgrid(np.arange(r), np.arange(r), indexing="ij")
-    pid = int(pdf["problem_id"].iat[0])
-    return pd.DataFrame({"problem_id": pid, "c": cc.ravel(), "c_out": oo.ravel(), "t": t.ravel()})
+@F.pandas_udf(ArrayType(DoubleType()))
+def _transform(grams: pd.Series) -> pd.Series:
+    """``G^-1/2`` of each Gram matrix, both as the rows of a matrix one after the other."""
 
+    def one(values) -> np.ndarray:
+        r = int(round(len(values) ** 0.5))
+        g = np.asarray(values, dtype=float).reshape(r, r)
+        lam, vec = np.linalg.eigh((g + g.T) / 2)
+        keep = lam > max(lam.max(), 0.0) * 1e-12
+        return (vec * np.where(keep, 1.0 / np.sqrt(np.where(keep, lam, 1.0)), 0.0)).ravel()
 
-def orthonormalize(y: DataFrame, index: str, broadcast: bool = True) -> DataFrame:
-    """Columns of each problem's ``y`` (``problem_id, index, c, y``) made orthonormal.
+    return grams.map(one)
 
-    ``broadcast`` sends the per-problem r x r transforms to every task; pass
-    False when the number of problems is not known to be small.
-    """
-    left = y.select("problem_id", index, "c", F.col("y").alias("y1"))
-    right = y.select("problem_id", index, F.col("c").alias("c2"), F.col("y").alias("y2"))
-    gram = left.join(right, ["problem_id", index]).groupBy("problem_id", "c", "c2").agg(
-        F.sum(F.col("y1") * F.col("y2")).alias("g")
-    )
-    # r x r values per problem; broadcast so a hot problem's rows do not meet in r tasks.
-    t = gram.groupBy("problem_id").applyInPandas(_transform, TRANSFORM_SCHEMA)
-    return (
-        y.join(F.broadcast(t) if broadcast else t, ["problem_id", "c"])
-        .groupBy("problem_id", index, F.col("c_out").alias("c"))
-        .agg(F.sum(F.col("y") * F.col("t")).alias("y"))
-    )
 
+def orthonormalize(y: DataFrame, index: str, rank: int, broadcast: bool = True) -> DataFrame:
+    """Columns of each problem's ``y`` (``problem_id, index, y``, an array of ``rank`` values) made orthonormal.
 
-def _times(a: DataFrame, x: DataFrame) -> DataFrame:
-    """``A X``: ``a`` is ``problem_id, i, k, v``; ``x`` is ``problem_id, k, c, y``."""
-    return a.join(x, ["problem_id", "k"]).groupBy("problem_id", "i", "c").agg(F.sum(F.col("v") * F.col("y")).alias("y"))
+    ``broadcast`` sends the per-problem transforms to every task; pass
+    False when all of them together are not known to be small.
+    """
+    at = lambda name, k: F.get(F.col(name), F.lit(k))
+    columns = range(rank)
+    gram = y.groupBy("problem_id").agg(F.array(*[F.sum(at("y", c) * at("y", d)) for c in columns for d in columns]).alias("g"))
+    t = gram.select("problem_id", _transform("g").alias("t"))
+    return y.join(F.broadcast(t) if broadcast else t, "problem_id").select(
+        "problem_id", index, F.array(*[sum(at("y", c) * at("t", c * rank + d) for c in columns) for d in columns]).alias("y")
+    )
 
 
-def _transposed_times(a: DataFrame, q: DataFrame) -> DataFrame:
-    """``A^T Q``: ``q`` is ``problem_id, i, c, y``; returns ``problem_id, k, c, y``."""
-    return a.join(q, ["problem_id", "i"]).groupBy("problem_id", "k", "c").agg(F.sum(F.col("v") * F.col("y")).alias("y"))
+def _product(a: DataFrame, x: DataFrame, shared: str, kept: str, rank: int) -> DataFrame:
+    """``A X`` or ``A^T X``: cells ``problem_id, i, k, v`` times the rows ``problem_id, shared, y``."""
+    sums = [F.sum(F.col("v") * F.get(F.col("y"), F.lit(c))) for c in range(rank)]
+    return a.join(x, ["problem_id", shared]).groupBy("problem_id", kept).agg(F.array(*sums).alias("y"))
 
 
 def low_rank_factors(a: DataFrame, shapes: DataFrame, rank: int = 4, iterations: int = 3, seed: int = 0):
@@ -76,27 +69,29 @@ def low_rank_factors(a: DataFrame, shapes: DataFrame, rank: int = 4, iterations:
     The summary has ``problem_id, norm, residual, rel_error``.
     """
     ensure_checkpoint_dir(a.sparkSession)
-    few = shapes.count() <= BROADCAST_PROBLEMS
+    few = shapes.count() * rank * rank <= BROADCAST_VALUES
+    noise = [F.xxhash64("problem_id", "k", F.lit(c).cast("long"), F.lit(seed)).cast("double") / float(2**63) for c in range(rank)]
     omega = shapes.select(
         "problem_id",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("k"),
-    ).select(
-        "problem_id", "k", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(rank - 1))).alias("c")
-    ).withColumn(
-        "y", F.xxhash64("problem_id", "k", "c", F.lit(seed)).cast("double") / float(2**63)
-    )
+    ).select("problem_id", "k", F.array(*noise).alias("y"))
     a = a.checkpoint()
-    q = orthonormalize(_times(a, omega), "i", few).checkpoint()
+    q = orthonormalize(_product(a, omega, "k", "i", rank).checkpoint(), "i", rank, few)
     for _ in range(iterations):
-        z = orthonormalize(_transposed_times(a, q).withColumnRenamed("k", "kk"), "kk", few).withColumnRenamed("kk", "k")
-        q = orthonormalize(_times(a, z), "i", few).checkpoint()
-    v = _transposed_times(a, q)
+        z = orthonormalize(_product(a, q, "i", "k", rank).checkpoint(), "k", rank, few)
+        q = orthonormalize(_product(a, z, "k", "i", rank).checkpoint(), "i", rank, few)
+    q = q.checkpoint()
+    v = _product(a, q, "i", "k", rank).checkpoint()
     norm = a.groupBy("problem_id").agg(F.sum(F.col("v") * F.col("v")).alias("a2"))
-    kept = v.groupBy("problem_id").agg(F.sum(F.col("y") * F.col("y")).alias("v2"))
+    squares = F.aggregate("y", F.lit(0.0), lambda total, x: total + x * x)
+    kept = v.groupBy("problem_id").agg(F.sum(squares).alias("v2"))
     summary = norm.join(kept, "problem_id", "left").select(
         "problem_id",
         F.sqrt("a2").alias("norm"),
         F.sqrt(F.greatest(F.col("a2") - F.coalesce("v2", F.lit(0.0)), F.lit(0.0))).alias("residual"),
     ).withColumn("rel_error", F.when(F.col("norm") > 0, F.col("residual") / F.col("norm")).otherwise(F.lit(0.0)))
-    u = q.select("problem_id", "i", "c", F.col("y").alias("u"))
-    return u, v.select("problem_id", "k", "c", F.col("y").alias("v")), summary
+    return (
+        q.select("problem_id", "i", F.posexplode("y").alias("c", "u")).withColumn("c", F.col("c").cast("long")),
+        v.select("problem_id", "k", F.posexplode("y").alias("c", "v")).withColumn("c", F.col("c").cast("long")),
+        summary,
+    )
