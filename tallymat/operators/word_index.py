@@ -22,15 +22,17 @@ ROW_GROUP_BYTES = 16 << 20
 def index_words(files: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``word, id, byte_offset, cnt``: how often each line of each text holds each of its words.
 
-    A line is named by the byte offset where it starts.  Its words are counted
-    in the task that reads it, before anything is shuffled.
+    A line is named by the byte offset where it starts, and ``id_col`` names one text each.  The words
+    of a line are sorted and counted by themselves, so no task holds more than a line's words.
     """
-    lines = file_lines(files, id_col, text_col)
-    return (
-        lines.select(F.explode(tokens("line")).alias("word"), id_col, "byte_offset")
-        .groupBy("word", id_col, "byte_offset")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    at = lambda k: F.get(F.col("_words"), k)
+    words = file_lines(files, id_col, text_col).select(id_col, "byte_offset", F.sort_array(tokens("line")).alias("_words"))
+    size = F.size("_words")
+    first = F.filter(F.sequence(F.lit(0), size - 1), lambda k: (k == 0) | (at(k) != at(k - 1)))
+    runs = words.where(size > 0).select("*", first.alias("_first"))
+    following = F.concat(F.slice("_first", 2, F.size("_first")), F.array(size))
+    counted = F.zip_with("_first", following, lambda k, end: F.struct(at(k).alias("word"), (end - k).cast("long").alias("cnt")))
+    return runs.select(id_col, "byte_offset", F.explode(counted).alias("_c")).select("_c.word", id_col, "byte_offset", "_c.cnt")
 
 
 def store_index(index: DataFrame, path: str, partitions: int | None = None) -> None:
