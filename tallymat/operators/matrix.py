@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 A_TAG = "0"
@@ -126,12 +126,22 @@ def assign_tiles(cells: DataFrame, problems: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- merging and validation
 
 
+def _by_coordinate(cells: DataFrame) -> GroupedData:
+    """Kept cells grouped by coordinate, in partitions of bounded size.
+
+    Few coordinates repeat, so sums before the shuffle would save nothing: they would only
+    hold most cells of a large input split in memory.
+    """
+    keys = ["problem_id", "tag", "i", "j"]
+    return known_tags(cells).repartition(*keys).groupBy(*keys)
+
+
 def merge_duplicate_cells(cells: DataFrame) -> DataFrame:
     """One cell per coordinate of each operand: the product of the repeated values.
 
     ``v`` is null when any repeat is null; ``n_rows`` counts the repeats.
     """
-    return known_tags(cells).groupBy("problem_id", "tag", "i", "j").agg(
+    return _by_coordinate(cells).agg(
         F.when(F.count("v") == F.count(F.lit(1)), F.product("v")).alias("v"),
         F.count(F.lit(1)).alias("n_rows"),
     )
@@ -229,7 +239,7 @@ def matmul(a: DataFrame, b: DataFrame, salts: DataFrame | None = None) -> DataFr
 def merge_duplicate_cells_float32(cells: DataFrame) -> DataFrame:
     """Like :func:`merge_duplicate_cells` with values rounded to 32-bit floats first
     and repeats multiplied in 32-bit float arithmetic.  Returns ``v`` as float."""
-    return known_tags(cells).groupBy("problem_id", "tag", "i", "j").agg(
+    return _by_coordinate(cells).agg(
         F.when(
             F.count("v") == F.count(F.lit(1)),
             F.aggregate(
@@ -297,21 +307,21 @@ def output_rows(shapes: DataFrame) -> DataFrame:
 
 
 def filled_product(
-    merged: DataFrame, shapes: DataFrame, fill: float = 1.0, partitions: int | None = None
+    merged: DataFrame, shapes: DataFrame, fill: float = 1.0, partitions: int | None = None, product: DataFrame | None = None
 ) -> DataFrame:
     """Product over the full m x p grid where an absent operand cell counts as ``fill``.
 
     With ``a' = a - fill`` and ``b' = b - fill`` on present cells (0 elsewhere),
     ``sum_k a*b = n*fill^2 + fill*(rowsum a'(i) + colsum b'(j)) + (a' x b')(i,j)``;
     only the sparse ``a' x b'`` needs a join.  ``merged`` holds merged cells of
-    valid problems; ``shapes`` the problems to emit.
+    valid problems; ``shapes`` the problems to emit.  ``product`` is the sparse ``a' x b'`` when the caller has it already.
     """
     spark = merged.sparkSession
     n_part = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     f = F.lit(float(fill))
     a = left_operand(merged).withColumn("v", F.col("v") - f)
     b = right_operand(merged).withColumn("v", F.col("v") - f)
-    rows_prod = product_rows(matmul(a, b))
+    rows_prod = product_rows(matmul(a, b) if product is None else product)
     row_sums = a.groupBy("problem_id", "i").agg(F.sum("v").alias("rowsum"))
     col_sums = b.groupBy("problem_id", "j").agg(F.sum("v").alias("colsum"))
     rows = (
@@ -381,7 +391,15 @@ def tiled_product(
     merged: DataFrame, shapes: DataFrame, partitions: int | None = None, product: DataFrame | None = None
 ) -> DataFrame:
     """Product on each problem's K x L tile grid: every cell of every tile that
-    received input, cropped to m x p, with absent cells as 0.
+    received input, cropped to m x p, with absent cells as 0.  See :func:`tiled_rows`.
+    """
+    return row_cells(tiled_rows(merged, shapes, partitions, product))
+
+
+def tiled_rows(
+    merged: DataFrame, shapes: DataFrame, partitions: int | None = None, product: DataFrame | None = None
+) -> DataFrame:
+    """The rows of :func:`tiled_product` with only their sparse ``cells``; :func:`zero_columns` gives the others.
 
     A tile (r, c) received input when A has a cell in row band r or B has a
     cell in column band c.  A row in a band holding A cells therefore spans all
@@ -428,14 +446,23 @@ def tiled_product(
         .join(rows_prod, ["problem_id", "i"], "left")
     )
     cells = F.coalesce(F.col("cells"), F.array().cast("array<struct<j:bigint,v:double>>"))
-    zero_cols = F.when(
+    return rows.select("problem_id", "i", "p", "full_row", "b_ranges", cells.alias("cells"))
+
+
+def zero_columns() -> Column:
+    """Columns of a row of :func:`tiled_rows` that hold a 0 for want of a matching pair."""
+    return F.when(
         F.col("full_row"),
-        _gap_columns(F.transform(cells, lambda x: x["j"]), F.lit(0).cast("long"), F.col("p")),
+        _gap_columns(F.transform("cells", lambda x: x["j"]), F.lit(0).cast("long"), F.col("p")),
     ).otherwise(
         F.flatten(F.transform(F.col("b_ranges"), lambda r: F.sequence(r["lo"], r["hi"] - 1)))
     )
-    zeros = F.transform(zero_cols, lambda j: F.struct(j.alias("j"), F.lit(0.0).alias("v")))
-    return rows.select("problem_id", "i", F.explode(F.concat(zeros, cells)).alias("c")).select(
+
+
+def row_cells(rows: DataFrame) -> DataFrame:
+    """All cells ``problem_id, i, j, v`` of the rows that :func:`tiled_rows` returns."""
+    zeros = F.transform(zero_columns(), lambda j: F.struct(j.alias("j"), F.lit(0.0).alias("v")))
+    return rows.select("problem_id", "i", F.explode(F.concat(zeros, F.col("cells"))).alias("c")).select(
         "problem_id", "i", F.col("c.j").alias("j"), F.col("c.v").alias("v")
     )
 
