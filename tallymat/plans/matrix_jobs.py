@@ -488,9 +488,12 @@ def matrix_multiply_tiled(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or work_dir(spark, "matrix_multiply_tiled")
     tp = TextProblems(spark, data_dir)
     tp.report_failures(out)
-    product = _stored(tiled_product(tp.merged, tp.shapes), f"{out}/product")
-    write_lines(product, f"{out}/cells", cell_line(), partition_by=["problem_id"])
-    return product
+    # Only cells with a matching pair are stored; the zeros of a row follow from its tiles.
+    rows = _stored(tiled_rows(tp.merged, tp.shapes), f"{out}/rows")
+    zeros = F.transform(zero_columns(), lambda j: F.concat(F.col("i"), F.lit(","), j, F.lit(",0.0")))
+    lines = F.concat(zeros, F.transform("cells", lambda c: cell_line("i", c["j"], c["v"])))
+    write_row_lines(rows, f"{out}/cells", lines, F.col("p"))
+    return row_cells(rows)
 
 
 def matrix_multiply_reference_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
