@@ -17,7 +17,7 @@ from tallymat.operators.matrix import (
     right_operand,
     tiled_product,
 )
-from tallymat.plans import matrix_jobs, matrix_sql
+from tallymat.plans import matrix_jobs, matrix_sql, problem_runs
 from tallymat.sources.cells import classify_cell_lines
 from tallymat.sources.generator import generate_matrices
 from tallymat.sources.sinks import cell_line
@@ -146,7 +146,8 @@ EXACT = sorted(n[:-4].lower() for n in dir(matrix_sql) if n.endswith("_SQL") and
 
 @pytest.mark.parametrize("name", EXACT)
 def test_matrix_job_matches_sql(spark, small_dir, name):
-    assert_same_rows(getattr(matrix_jobs, name)(spark, small_dir), duck(getattr(matrix_sql, name.upper() + "_SQL"), small_dir))
+    job = getattr(matrix_jobs, name, None) or getattr(problem_runs, name)
+    assert_same_rows(job(spark, small_dir), duck(getattr(matrix_sql, name.upper() + "_SQL"), small_dir))
 
 
 @pytest.fixture(scope="module")
