@@ -55,6 +55,15 @@ def test_merging_holds_no_cells_before_the_shuffle(spark):
         assert text.index("Exchange") > text.rindex("Aggregate")
 
 
+def test_a_run_of_zeros_is_one_range(spark):
+    schema = "problem_id long, i long, p long, full_row boolean, b_ranges array<struct<lo:long,hi:long>>, cells array<struct<j:long,v:double>>"
+    rows = spark.createDataFrame([(1, 0, 5, True, None, [(0, 2.0), (3, 0.0)]), (1, 1, 5, True, [(0, 2)], []), (1, 2, 5, False, [(0, 2), (4, 5)], [])], schema)
+    cells = matrix.row_cells(rows)
+    assert plan(cells).count("Generate explode") == 2
+    want = [(1, 0, j, 2.0 if j == 0 else 0.0) for j in range(5)] + [(1, 1, j, 0.0) for j in range(5)] + [(1, 2, j, 0.0) for j in (0, 1, 4)]
+    assert sorted(map(tuple, cells.collect())) == want
+
+
 def test_index_counts_a_line_by_itself(spark):
     index = index_words(spark.createDataFrame([(1, "b a b\nb"), (2, None)], "id long, text string"), "id", "text")
     assert "Aggregate" not in plan(index)
