@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymat.operators import lowrank, matrix
 from tallymat.operators.word_index import index_words
 from tallymat.plans import matrix_jobs
+from tallymat.sources import sinks
 from tallymat.sources.sinks import write_lines
 from tallymat.streaming import products
 
@@ -26,6 +27,23 @@ def test_folders_get_one_file_when_they_are_small(spark, fresh_dir):
     assert spark.read.text(f"{fresh_dir}/out").count() == 4000
 
 
+def test_small_folders_are_spread_over_tasks(spark, fresh_dir):
+    rows = spark.range(4000, numPartitions=8).withColumn("part", F.col("id") % 50)
+    write_lines(rows, f"{fresh_dir}/out", F.col("id").cast("string"), partition_by=["part"])
+    files = glob.glob(f"{fresh_dir}/out/part=*/part-*")
+    assert len(files) == 50
+    assert len({os.path.basename(f)[:10] for f in files}) > 4
+
+
+def test_a_long_folder_gets_several_files(spark, fresh_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "CELLS_PER_FILE", 1000)
+    rows = spark.range(4100, numPartitions=8).withColumn("part", (F.col("id") >= 4000).cast("int"))
+    write_lines(rows, f"{fresh_dir}/out", F.col("id").cast("string"), partition_by=["part"])
+    assert 2 <= len(glob.glob(f"{fresh_dir}/out/part=0/part-*")) <= 4
+    assert len(glob.glob(f"{fresh_dir}/out/part=1/part-*")) == 1
+    assert sorted(int(r.value) for r in spark.read.text(f"{fresh_dir}/out").collect()) == list(range(4100))
+
+
 def written(spark, out):
     lines = spark.read.text(f"{out}/cells").select("problem_id", F.split("value", ",").alias("x"))
     return lines.select("problem_id", F.col("x")[0].cast("long"), F.col("x")[1].cast("long"), F.col("x")[2].cast("float"))
@@ -64,6 +82,14 @@ def test_a_run_of_zeros_is_one_range(spark):
     assert sorted(map(tuple, cells.collect())) == want
 
 
+def test_generated_problem_of_many_terms_is_not_joined(spark, fresh_dir, monkeypatch):
+    spark.sql("select 1L problem_id, 220L m, 220L n, 220L p, 5L seed, 1 row_groups, 1 col_groups").write.parquet(f"{fresh_dir}/problems.parquet")
+    join, joined = matrix_jobs.matmul, []
+    monkeypatch.setattr(matrix_jobs, "matmul", lambda a, *more: joined.append(a.count()) or join(a, *more))
+    assert matrix_jobs.generate_and_multiply(spark, fresh_dir, f"{fresh_dir}/out").count() == 220 * 220
+    assert joined == [0]
+
+
 def test_index_counts_a_line_by_itself(spark):
     index = index_words(spark.createDataFrame([(1, "b a b\nb"), (2, None)], "id long, text string"), "id", "text")
     assert "Aggregate" not in plan(index)
