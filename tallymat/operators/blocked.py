@@ -171,13 +171,14 @@ def product_by_density(merged: DataFrame, valid_ids: DataFrame, problems: DataFr
     """
     per_problem, shapes = matrix.per_problem, matrix.problem_shapes
     advice = per_problem(matrix.method_advice(merged, valid_ids, shapes(problems)).checkpoint(), problems)
+    terms = advice.where(F.col("method") == "join").agg(F.sum(F.col("join_terms").cast("double"))).first()[0] or 0
     by_join = advice.where(F.col("method") == "join").select("problem_id")
     by_tiles = advice.where(F.col("method") == "tiles").select(
         "problem_id", F.col("row_bands").alias("_rows"), F.col("col_bands").alias("_cols")
     )
     a, b = matrix.left_operand(merged), matrix.right_operand(merged)
     a_join, b_join = (x.join(by_join, "problem_id", "left_semi") for x in (a, b))
-    joined = matrix.matmul_float32(a_join, b_join) if float32 else matrix.matmul(a_join, b_join)
+    joined = matrix.matmul_float32(a_join, b_join) if float32 else matrix.matmul(a_join, b_join, terms=terms)
     grid = per_problem(
         shapes(
             problems.join(by_tiles, "problem_id").drop("row_groups", "col_groups")

@@ -212,7 +212,11 @@ def hot_problem_salts(a: DataFrame, cells_per_salt: int = 2_000_000) -> DataFram
     )
 
 
-def matmul(a: DataFrame, b: DataFrame, salts: DataFrame | None = None) -> DataFrame:
+# Terms that one task of a join computes, about: it holds most of their sums in memory.
+TERMS_PER_TASK = 2_000_000
+
+
+def matmul(a: DataFrame, b: DataFrame, salts: DataFrame | None = None, terms: float | None = None) -> DataFrame:
     """``C[i,j] = sum_k A[i,k] * B[k,j]`` over cells present in both operands.
 
     ``a`` is ``problem_id, i, k, v`` and ``b`` is ``problem_id, k, j, v``.  A
@@ -220,6 +224,8 @@ def matmul(a: DataFrame, b: DataFrame, salts: DataFrame | None = None) -> DataFr
     A's rows of a hot problem are spread over ``n_salt`` join keys and B is
     replicated to each, splitting the problem's inner indices across many
     tasks.  ``salts`` (``problem_id, n_salt``) defaults to :func:`hot_problem_salts`.
+    With ``terms``, the number of products to compute, the join gets a task for every ``TERMS_PER_TASK``
+    of them: few operand cells can stand for very many.
     """
     salts = hot_problem_salts(a) if salts is None else salts
     # Each problem listed here fills more than one salt with A cells, so the table stays far smaller than A.
@@ -229,8 +235,12 @@ def matmul(a: DataFrame, b: DataFrame, salts: DataFrame | None = None) -> DataFr
     bv = b.select("problem_id", "k", "j", F.col("v").alias("vb"))
     av = av.join(hot, "problem_id", "left").withColumn("salt", F.pmod(F.xxhash64("i"), n_salt).cast("int")).drop("n_salt")
     bv = bv.join(hot, "problem_id", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salt - 1))).drop("n_salt")
+    keys = ["problem_id", "k", "salt"]
+    if terms is not None:
+        tasks = max(a.sparkSession.sparkContext.defaultParallelism, math.ceil(terms / TERMS_PER_TASK))
+        av, bv = (x.repartition(tasks, *keys) for x in (av, bv))
     return (
-        av.join(bv, ["problem_id", "k", "salt"])
+        av.join(bv, keys)
         .groupBy("problem_id", "i", "j")
         .agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
     )

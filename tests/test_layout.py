@@ -73,6 +73,15 @@ def test_merging_holds_no_cells_before_the_shuffle(spark):
         assert text.index("Exchange") > text.rindex("Aggregate")
 
 
+def test_join_has_tasks_for_its_terms(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "TERMS_PER_TASK", 100)
+    a = spark.range(70).selectExpr("1L problem_id", "id i", "0L k", "2D v")
+    b = spark.range(70).selectExpr("1L problem_id", "0L k", "id j", "3D v")
+    product = matrix.matmul(a, b, terms=4900)
+    assert plan(product).count(", 49), REPARTITION_BY_NUM") == 2
+    assert product.where("v = 6").count() == 4900
+
+
 def test_a_run_of_zeros_is_one_range(spark):
     schema = "problem_id long, i long, p long, full_row boolean, b_ranges array<struct<lo:long,hi:long>>, cells array<struct<j:long,v:double>>"
     rows = spark.createDataFrame([(1, 0, 5, True, None, [(0, 2.0), (3, 0.0)]), (1, 1, 5, True, [(0, 2)], []), (1, 2, 5, False, [(0, 2), (4, 5)], [])], schema)
