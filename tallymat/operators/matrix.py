@@ -126,14 +126,19 @@ def assign_tiles(cells: DataFrame, problems: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- merging and validation
 
 
+# Cells that one task merges, about: it holds them all in memory.
+CELLS_PER_MERGE = 500_000
+
+
 def _by_coordinate(cells: DataFrame) -> GroupedData:
-    """Kept cells grouped by coordinate, in partitions of bounded size.
+    """Kept cells grouped by coordinate, about ``CELLS_PER_MERGE`` to a task however many there are.
 
     Few coordinates repeat, so sums before the shuffle would save nothing: they would only
     hold most cells of a large input split in memory.
     """
     keys = ["problem_id", "tag", "i", "j"]
-    return known_tags(cells).repartition(*keys).groupBy(*keys)
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / CELLS_PER_MERGE))
+    return known_tags(cells).repartition(tasks, *keys).groupBy(*keys)
 
 
 def merge_duplicate_cells(cells: DataFrame) -> DataFrame:

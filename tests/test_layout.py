@@ -73,6 +73,14 @@ def test_merging_holds_no_cells_before_the_shuffle(spark):
         assert text.index("Exchange") > text.rindex("Aggregate")
 
 
+def test_more_cells_are_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "CELLS_PER_MERGE", 10)
+    cells = spark.range(400).selectExpr("id % 3 problem_id", "string(id % 2) tag", "id i", "id j", "2D v")
+    merged = matrix.merge_duplicate_cells(cells)
+    assert merged.rdd.getNumPartitions() == 40
+    assert merged.count() == 400
+
+
 def test_join_has_tasks_for_its_terms(spark, monkeypatch):
     monkeypatch.setattr(matrix, "TERMS_PER_TASK", 100)
     a = spark.range(70).selectExpr("1L problem_id", "id i", "0L k", "2D v")
