@@ -79,9 +79,9 @@ class OperandProblems:
         valid_ids = per_problem(self.status.where("valid").select("problem_id"), self.problems)
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(self.cells).select("problem_id", "tag", "i", "j", "v")
-        # Merged cells feed several products and counts: store them once (in the
-        # checkpoint folder) instead of re-merging every cell for each use.
-        self.merged = merged.join(valid_ids, "problem_id", "left_semi").checkpoint()
+        # Merged cells feed several products and counts: store them once, as a table of
+        # which each use reads only its columns, instead of re-merging every cell.
+        self.merged = _stored(merged.join(valid_ids, "problem_id", "left_semi"), work_dir(cells.sparkSession, "merged"))
         self.shapes = per_problem(problem_shapes(self.problems).join(valid_ids, "problem_id", "left_semi"), self.problems)
 
     @property

@@ -81,6 +81,11 @@ def test_more_cells_are_merged_by_more_tasks(spark, monkeypatch):
     assert merged.count() == 400
 
 
+def test_uses_of_merged_cells_read_only_their_columns(spark, small_dir):
+    text = plan(matrix_jobs.StoredProblems(spark, small_dir).a.groupBy("problem_id").count())
+    assert "ReadSchema: struct<problem_id:bigint,tag:string>" in text
+
+
 def test_join_has_tasks_for_its_terms(spark, monkeypatch):
     monkeypatch.setattr(matrix, "TERMS_PER_TASK", 100)
     a = spark.range(70).selectExpr("1L problem_id", "id i", "0L k", "2D v")
