@@ -280,9 +280,9 @@ def export_product_cells(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or work_dir(spark, "export_product_cells")
     sp = StoredProblems(spark, data_dir)
-    lines = _stored(sp.product().select("problem_id", cell_line().alias("line")), f"{out}/lines")
-    write_lines(lines, f"{out}/cells", F.col("line"), partition_by=["problem_id"])
-    return lines
+    cells = _stored(sp.product(), f"{out}/product")
+    write_lines(cells, f"{out}/cells", cell_line(), partition_by=["problem_id"])
+    return cells.select("problem_id", cell_line().alias("line"))
 
 
 def product_method_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,13 @@ def test_generated_problem_of_many_terms_is_not_joined(spark, fresh_dir, monkeyp
     assert joined == [0]
 
 
+def test_exported_product_is_stored_as_numbers(spark, small_dir, fresh_dir):
+    lines = matrix_jobs.export_product_cells(spark, small_dir, f"{fresh_dir}/out")
+    assert spark.read.parquet(f"{fresh_dir}/out/product").columns == ["problem_id", "i", "j", "v"]
+    text = spark.read.text(f"{fresh_dir}/out/cells").select("problem_id", F.col("value").alias("line"))
+    assert lines.exceptAll(text).isEmpty() and text.exceptAll(lines).isEmpty()
+
+
 def test_index_counts_a_line_by_itself(spark):
     index = index_words(spark.createDataFrame([(1, "b a b\nb"), (2, None)], "id long, text string"), "id", "text")
     assert "Aggregate" not in plan(index)
