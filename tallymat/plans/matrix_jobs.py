@@ -456,7 +456,11 @@ class TextProblems:
     """Merged operands of the valid text-delivered problems."""
 
     def __init__(self, spark: SparkSession, data_dir: str, float32: bool = False):
+        ensure_checkpoint_dir(spark)
         classified, problems = text_cell_lines(spark, data_dir)
+        # Read for the failures and for the cells: parsed once.
+        columns = ["problem_id", "status", "reason", "tag", "i", "j", "v", "v32"]
+        classified = classified.where(F.col("status") != "dropped").select(*columns).checkpoint()
         bad = per_problem(
             classified.where(F.col("status") == "bad").groupBy("problem_id").agg(F.first("reason").alias("reason")),
             problems,
@@ -466,10 +470,14 @@ class TextProblems:
         good = classified.where(F.col("status") == "good").select("problem_id", "tag", "i", "j", value)
         merge = merge_duplicate_cells_float32 if float32 else merge_duplicate_cells_op
         merged = merge(good).select("problem_id", "tag", "i", "j", "v")
-        ensure_checkpoint_dir(spark)
-        self.merged = merged.join(bad, "problem_id", "left_anti").checkpoint()
+        self.merged = _stored(merged.join(bad, "problem_id", "left_anti"), work_dir(spark, "merged"))
+        self.problems = problems
         self.shapes = per_problem(problem_shapes(problems).join(bad, "problem_id", "left_anti"), problems)
 
+    def product(self) -> DataFrame:
+        """The product of every valid problem, by the method its density calls for."""
+        return product_by_density(self.merged, self.shapes.select("problem_id"), self.problems)
+
     def report_failures(self, out: str) -> None:
         self.failures.write.parquet(f"{out}/failures")
 
@@ -479,7 +487,7 @@ def matrix_multiply_naive(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or work_dir(spark, "matrix_multiply_naive")
     tp = TextProblems(spark, data_dir)
     tp.report_failures(out)
-    result = _stored(matmul(left_operand(tp.merged), right_operand(tp.merged)), f"{out}/product")
+    result = _stored(tp.product(), f"{out}/product")
     write_lines(result, f"{out}/cells", cell_line(), partition_by=["problem_id"])
     return result
 

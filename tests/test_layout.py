@@ -112,6 +112,14 @@ def test_generated_problem_of_many_terms_is_not_joined(spark, fresh_dir, monkeyp
     assert joined == [0]
 
 
+def test_text_problems_are_parsed_once_and_multiplied_by_density(spark, small_dir, fresh_dir, monkeypatch):
+    by_density, seen = matrix_jobs.product_by_density, []
+    monkeypatch.setattr(matrix_jobs, "product_by_density", lambda *a: seen.append(a) or by_density(*a))
+    matrix_jobs.matrix_multiply_naive(spark, small_dir, f"{fresh_dir}/out")
+    assert len(seen) == 1
+    assert "cell_lines" not in plan(matrix_jobs.TextProblems(spark, small_dir).failures)
+
+
 def test_exported_product_is_stored_as_numbers(spark, small_dir, fresh_dir):
     lines = matrix_jobs.export_product_cells(spark, small_dir, f"{fresh_dir}/out")
     assert spark.read.parquet(f"{fresh_dir}/out/product").columns == ["problem_id", "i", "j", "v"]
